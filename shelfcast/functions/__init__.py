@@ -6,6 +6,7 @@ from shelfcast.functions.columns import (
     clamp_zero,
     dept_of_item,
     is_event_day,
+    item_of_id,
     normalize_label,
     state_of_store,
     store_of_id,
@@ -14,6 +15,6 @@ from shelfcast.functions.columns import (
 )
 
 __all__ = [
-    "STORE_LABELS", "cat_of_dept", "clamp_zero", "dept_of_item", "is_event_day",
+    "STORE_LABELS", "cat_of_dept", "clamp_zero", "dept_of_item", "is_event_day", "item_of_id",
     "normalize_label", "state_of_store", "store_of_id", "utc_date", "hours_between",
 ]

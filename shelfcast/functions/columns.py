@@ -22,6 +22,11 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def item_of_id(id_col: str | Column = "id") -> Column:
+    """The item part of a series id: the id without its last two ``_`` parts (the store)."""
+    return F.regexp_extract(_c(id_col), r"^(.*)_[^_]+_[^_]+$", 1)
+
+
 def store_of_id(id_col: str | Column = "id", item_col: str | Column = "item_id") -> Column:
     """The text of the series id after its item id and the joining ``_``."""
     i, it = _c(id_col), _c(item_col)

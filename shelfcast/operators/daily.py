@@ -3,8 +3,10 @@
 Daily values: one value per (series id, day label) of the daily sales whose id
 is known and whose day is in the calendar.  The value is the largest reported
 non-NULL unit count of the pair, raised to 0 when negative, and 0 when every
-report is NULL.  Hierarchy keys come from the id, so dirty store labels in the
-raw rows cannot split a series.
+report is NULL.  Hierarchy keys come from the id (``<item>_<store>``), so a
+raw row with a dirty store label or a mismatched item id cannot split a
+series, and the per-pair reduction needs only an integer maximum, which
+Spark combines in a hash aggregate before the shuffle.
 
 Weekly price: per (store, item, week) the smallest positive shelf price;
 keys with no positive price have no weekly price.
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import cat_of_dept, dept_of_item, state_of_store, store_of_id
+from shelfcast.functions.columns import cat_of_dept, dept_of_item, item_of_id, state_of_store, store_of_id
 from shelfcast.operators.relational import bounded_broadcast
 
 CALENDAR_ATTRS = ("date", "wm_yr_wk", "weekday", "wday", "month", "year",
@@ -37,14 +39,12 @@ def daily_values(sales: DataFrame, calendar: DataFrame, by_series: bool = False,
     """
     cal = bounded_broadcast(calendar.select(F.col("d").alias("day"), *calendar_attrs))
     rows = (sales.where(F.col("id").isNotNull())
-            .select("id", "item_id", "day", "sales")
+            .select("id", "day", "sales")
             .join(cal.select("day"), "day", "left_semi"))
     if by_series:
         rows = rows.repartition("id")
-    per_pair = rows.groupBy("id", "day").agg(
-        F.max("item_id").alias("item_id"),
-        F.max("sales").alias("_max_sales"),
-    )
+    per_pair = rows.groupBy("id", "day").agg(F.max("sales").alias("_max_sales")) \
+        .withColumn("item_id", item_of_id("id"))
     value = F.greatest(F.coalesce(F.col("_max_sales"), F.lit(0)), F.lit(0)).cast("int")
     store = store_of_id("id", "item_id")
     dept = dept_of_item("item_id")
@@ -69,6 +69,13 @@ def weekly_prices(prices: DataFrame) -> DataFrame:
             .agg(F.min("sell_price").alias("price")))
 
 
-def history_end(values: DataFrame) -> DataFrame:
-    """One-row frame holding the latest value date, as ``end_date``."""
-    return values.agg(F.max("date").alias("end_date"))
+def latest_value_date(sales: DataFrame, calendar: DataFrame):
+    """The latest date that has a daily value, as a scalar-subquery column.
+
+    Equal to the maximum date of :func:`daily_values`, but computed from the
+    raw rows with a map-side partial maximum, so it needs no shuffle of the
+    sales and no second per-pair reduction.
+    """
+    cal = bounded_broadcast(calendar.select(F.col("d").alias("day"), "date"))
+    rows = sales.where(F.col("id").isNotNull()).select("day").join(cal, "day", "inner")
+    return rows.select(F.max("date")).scalar()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import is_event_day
-from shelfcast.operators.daily import daily_values, weekly_prices
+from shelfcast.operators.daily import daily_values, latest_value_date, weekly_prices
 from shelfcast.plans.analytics import state_snap_flag
 from shelfcast.sources.tables import read_calendar, read_prices, read_sales
 from shelfcast.storage import table_path
@@ -41,8 +41,9 @@ def series_lifecycle(spark: SparkSession, directory: str) -> DataFrame:
 
 def discontinued_series(spark: SparkSession, directory: str, silent_days: int = 28) -> DataFrame:
     """Series whose last value is more than ``silent_days`` before the history end."""
-    v = _values(spark, directory)
-    end = v.select(F.max("date")).scalar()
+    sales, calendar = read_sales(spark, directory), read_calendar(spark, directory)
+    v = daily_values(sales, calendar)
+    end = latest_value_date(sales, calendar)
     last = v.groupBy("id").agg(F.max("date").alias("last_date"))
     silent = F.datediff(end, F.col("last_date"))
     return last.select("id", "last_date", silent.cast("int").alias("days_silent")) \
@@ -65,20 +66,36 @@ def zero_runs(values: DataFrame) -> DataFrame:
 
 
 def zero_sales_streaks(spark: SparkSession, directory: str) -> DataFrame:
-    """Longest zero run (earliest if tied) and the run in progress at each series' end."""
+    """Longest zero run (earliest if tied) and the run in progress at each series' end.
+
+    One ordered window per series numbers the runs: a positive value or a
+    missing date starts a new group, so the zero values of a group form one
+    run.  Both aggregations below group by id (first with the run number), so
+    they reuse the window's partitioning and the job shuffles the data once.
+    """
     v = _values(spark, directory)
-    runs = zero_runs(v)
-    longest = runs.groupBy("id").agg(
-        F.min(F.struct((-F.col("length")).alias("neg"), "start_date", "end_date")).alias("_best"))
-    last = v.groupBy("id").agg(F.max("date").alias("last_date"))
-    current = runs.select("id", F.col("end_date").alias("last_date"), F.col("length").alias("current_run"))
-    j = last.join(longest, "id", "left").join(current, ["id", "last_date"], "left")
-    return j.select(
+    w = Window.partitionBy("id").orderBy("date")
+    step = F.datediff(F.col("date"), F.lag("date").over(w))
+    brk = (F.col("sales") != 0) | step.isNull() | (step != 1)
+    grouped = v.select("id", "date", "sales",
+                       F.sum(brk.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_g"),
+                       F.max("date").over(Window.partitionBy("id")).alias("_last"))
+    zero = F.col("sales") == 0
+    runs = grouped.groupBy("id", "_g").agg(
+        F.count(F.when(zero, 1)).cast("int").alias("length"),
+        F.min(F.when(zero, F.col("date"))).alias("start_date"),
+        F.max(F.when(zero, F.col("date"))).alias("end_date"),
+        F.max("_last").alias("_last"))
+    is_run = F.col("length") > 0
+    per_id = runs.groupBy("id").agg(
+        F.min(F.when(is_run, F.struct((-F.col("length")).alias("neg"), "start_date", "end_date"))).alias("_best"),
+        F.max(F.when(is_run & (F.col("end_date") == F.col("_last")), F.col("length"))).alias("_current"))
+    return per_id.select(
         "id",
         F.coalesce(-F.col("_best.neg"), F.lit(0)).cast("int").alias("longest_run"),
         F.col("_best.start_date").alias("longest_start"),
         F.col("_best.end_date").alias("longest_end"),
-        F.coalesce(F.col("current_run"), F.lit(0)).cast("int").alias("current_run"))
+        F.coalesce(F.col("_current"), F.lit(0)).cast("int").alias("current_run"))
 
 
 def intermittency_profile(spark: SparkSession, directory: str,
@@ -181,7 +198,9 @@ def training_feature_matrix(spark: SparkSession, directory: str, output: str | N
     """Entry point: the training feature table, stored partitioned by store."""
     f = feature_matrix(_values(spark, directory), read_prices(spark, directory))
     out = output or table_path(spark, "training_feature_matrix", directory)
-    f.repartition("store_id").write.mode("overwrite").partitionBy("store_id").parquet(out)
+    # Range partitioning on (store, id) splits a large store over many tasks
+    # while each task still writes into only one or two store folders.
+    f.repartitionByRange("store_id", "id").write.mode("overwrite").partitionBy("store_id").parquet(out)
     return spark.read.parquet(out).select(*TRAINING_COLUMNS)
 
 

@@ -1,5 +1,5 @@
 WITH pairs AS (
-  SELECT id, max(item_id) AS item_id, day,
+  SELECT id, regexp_extract(id, '^(.*)_[^_]+_[^_]+$', 1) AS item_id, day,
          CAST(greatest(coalesce(max(sales), 0), 0) AS INTEGER) AS sales
   FROM sales_train
   WHERE id IS NOT NULL AND day IN (SELECT d FROM calendar_days)
