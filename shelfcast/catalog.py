@@ -30,6 +30,11 @@ JOBS: dict[str, Job] = {
     "monthly_lag_features": retail.monthly_lag_features,
     "preview_rows": retail.preview_rows,
     "load_retail_tables": ingest.load_retail_tables,
+    "drop_columns": retail.drop_columns_job,
+    "rename_columns": retail.rename_columns_job,
+    "attach_group_stat": retail.attach_group_stat_job,
+    "store_monthly_pipeline": retail.store_monthly_pipeline_job,
+    "store_monthly_pipeline_clean": retail.store_monthly_pipeline_clean_job,
     # reports over daily values
     "hierarchy_rollup": analytics.hierarchy_rollup,
     "dept_month_pivot": analytics.dept_month_pivot,
@@ -58,6 +63,7 @@ JOBS: dict[str, Job] = {
     "sales_anomaly_flags": series.sales_anomaly_flags,
     "training_feature_matrix": series.training_feature_matrix,
     "price_forward_fill": series.price_forward_fill,
+    "daily_values_table": series.daily_values_table,
     # prices
     "price_validity_intervals": prices.price_validity_intervals,
     "price_outliers": prices.price_outliers,

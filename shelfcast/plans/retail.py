@@ -24,7 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.aggregation import aggregate
-from shelfcast.operators.relational import bounded_broadcast, first_rows, where_equals
+from shelfcast.operators.aggregation import group_mean
+from shelfcast.operators.relational import (
+    attach_group_stat,
+    bounded_broadcast,
+    drop_columns,
+    first_rows,
+    rename_columns,
+    where_equals,
+)
 from shelfcast.operators.stages import (
     ClampNonNegative,
     ImputeGroupMean,
@@ -256,3 +264,34 @@ def lag_features_job(spark: SparkSession, directory: str, offsets=(1, 7, 28)) ->
              .join(cal, "day", "inner").select("id", "date", "sales"))
     return LagFeatures(partitionBy=["id"], orderBy=["date"], lags=list(offsets),
                        target="sales").transform(daily)
+
+
+def drop_columns_job(spark: SparkSession, directory: str) -> DataFrame:
+    """The calendar without its day-label key, as after the calendar join."""
+    return drop_columns(read_calendar(spark, directory), ["d"])
+
+
+def rename_columns_job(spark: SparkSession, directory: str) -> DataFrame:
+    """The price list with the week key and price renamed."""
+    return rename_columns(read_prices(spark, directory), {"wm_yr_wk": "week_key", "sell_price": "price"})
+
+
+def attach_group_stat_job(spark: SparkSession, directory: str) -> DataFrame:
+    """Enriched daily rows inner-joined to their series mean price; rows with NULL id drop out."""
+    calendar, sales, prices = load_tables(spark, directory)
+    daily = enrich_sales(sales, calendar, prices)
+    stats = group_mean(daily, ["id"], "sell_price", "mean_price")
+    return attach_group_stat(daily, stats, ["id"]).select("id", *[c for c in daily.columns if c != "id"],
+                                                          "mean_price")
+
+
+def store_monthly_pipeline_job(spark: SparkSession, directory: str, store: str = "WI_1") -> DataFrame:
+    """The original monthly pipeline for ``store`` as a lazy result (nothing is written)."""
+    calendar, sales, prices = load_tables(spark, directory)
+    return store_monthly(sales, calendar, prices, store, clean=False)
+
+
+def store_monthly_pipeline_clean_job(spark: SparkSession, directory: str, store: str = "WI_1") -> DataFrame:
+    """The corrected monthly pipeline for ``store`` as a lazy result (nothing is written)."""
+    calendar, sales, prices = load_tables(spark, directory)
+    return store_monthly(sales, calendar, prices, store, clean=True)

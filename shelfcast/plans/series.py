@@ -225,3 +225,21 @@ def price_forward_fill(spark: SparkSession, directory: str) -> DataFrame:
     filled = rows.unionByName(prow).withColumn("_last", F.last("_p", ignorenulls=True).over(w))
     return filled.where(F.col("_kind") == 1).select(
         "id", "date", "sales", F.col("_last.week").alias("price_week"), F.col("_last.price").alias("price"))
+
+
+DAILY_TABLE_COLUMNS = ("id", "item_id", "store_id", "state_id", "dept_id", "cat_id", "day", "sales",
+                       "date", "wm_yr_wk")
+
+
+def daily_values_table(spark: SparkSession, directory: str, output: str | None = None) -> DataFrame:
+    """Entry point: publish the cleaned daily values as a table partitioned by store.
+
+    Downstream jobs can read this table instead of repeating the per-pair
+    reduction.  Range partitioning on (store, id) splits a large store over
+    several tasks while each task writes into few store folders.
+    """
+    v = daily_values(read_sales(spark, directory), read_calendar(spark, directory)) \
+        .select(*DAILY_TABLE_COLUMNS)
+    out = output or table_path(spark, "daily_values_table", directory)
+    v.repartitionByRange("store_id", "id").write.mode("overwrite").partitionBy("store_id").parquet(out)
+    return spark.read.parquet(out).select(*DAILY_TABLE_COLUMNS)

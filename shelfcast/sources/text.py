@@ -31,7 +31,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     reader = spark.read.options(**_TEXT_OPTIONS)
     if schema is not None:
         return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").option("preferDate", "false").csv(path)
+    return reader.option("inferSchema", "true").csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
