@@ -18,10 +18,7 @@ def test_matches_sql_sf001(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), sf001, job_sql.statement(name))
 
 
-ODD_NAMES = ["monthly_rollup", "store_monthly_features", "store_monthly_features_clean",
-             "impute_price_fill", "zero_sales_streaks", "price_quality_report",
-             "sales_quality_report", "feed_compact_latest", "feed_upsert_sales_history",
-             "stream_daily_store_totals", "price_forward_fill", "croston_forecast"]
+ODD_NAMES = NAMES
 
 
 @pytest.mark.skipif(not os.path.isdir(ODD_DIR), reason="odd tables not present")
