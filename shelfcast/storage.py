@@ -13,18 +13,20 @@ import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared work folder of the session, creating a local one if allowed."""
+    """Return the shared work folder of the session, creating a local one if allowed.
+
+    The folder is ``spark.checkpoint.dir``; ``DataFrame.checkpoint`` writes
+    below it as well.  Only a local session without the setting gets a new
+    private folder.
+    """
     path = spark.conf.get(_CONF_KEY, None)
-    if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            path = jdir.get()
     if not path:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
@@ -34,17 +36,31 @@ def shared_dir(spark: SparkSession) -> str:
             )
         path = tempfile.mkdtemp(prefix="shelfcast-")
         spark.conf.set(_CONF_KEY, path)
-    spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path`` (only the footers are read)."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def table_path(spark: SparkSession, name: str, *inputs: str) -> str:
-    """A stable location for the table ``name`` computed from the given inputs.
+    """The default location of the table ``name`` computed from the given inputs.
 
-    The input locations are hashed into the path so that runs over different
-    inputs never overwrite each other, while a rerun over the same inputs
-    replaces its own earlier result.
+    The location lies in a folder of the current Spark application, and the
+    input locations are hashed into it: runs over different inputs never
+    overwrite each other, a rerun in the same application replaces (or, for
+    streams, resumes) its own earlier result, and a new application never
+    picks up state left by an older one.  Pass an explicit output location to
+    keep a table, or a stream's progress, across applications.
     """
     digest = hashlib.sha1("\x00".join(os.path.abspath(p) if "://" not in p else p
                                       for p in inputs).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/shelfcast/{name}/{digest}"
+    app = spark.sparkContext.applicationId
+    return f"{shared_dir(spark)}/shelfcast/{app}/{name}/{digest}"
