@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 def spark():
     work = tempfile.mkdtemp(prefix="shelfcast-tests-")
     session = (SparkSession.builder.master("local[4]")
-               .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.shuffle.partitions", "4")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
