@@ -62,9 +62,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet") -> DataFrame:
     """Read ``path`` and return exactly the declared columns, cast to their declared types.
 
-    Raises ``ValueError`` naming the first declared column the input lacks.
+    ``fmt`` is ``parquet`` or ``csv`` (headed text, read as text and cast, so
+    no inference pass runs).  Raises ``ValueError`` naming the first declared
+    column the input lacks.
     """
-    raw = spark.read.format(fmt).load(path)
+    if fmt == "csv":
+        raw = (spark.read.option("header", "true").option("inferSchema", "false")
+               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+               .csv(path))
+    else:
+        raw = spark.read.format(fmt).load(path)
     present = {c.lower(): c for c in raw.columns}
     for field in schema.fields:
         if field.name.lower() not in present:
@@ -106,3 +113,11 @@ def read_wide_sales(spark: SparkSession, directory: str, name: str = "sales_wide
 def load_tables(spark: SparkSession, directory: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Load the calendar, daily sales and weekly prices of ``directory``, in that order."""
     return read_calendar(spark, directory), read_sales(spark, directory), read_prices(spark, directory)
+
+
+def load_csv_tables(spark: SparkSession, calendar_path: str, sales_path: str,
+                    prices_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Load headed CSV exports of the calendar, daily sales and prices with declared schemas."""
+    return (read_table(spark, calendar_path, CALENDAR_SCHEMA, "csv"),
+            read_table(spark, sales_path, SALES_SCHEMA, "csv"),
+            read_table(spark, prices_path, PRICES_SCHEMA, "csv"))

@@ -159,3 +159,22 @@ def test_csv_inference(spark, tmp_path):
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     rows = df.collect()
     assert rows[0].a is None and types["b"] == "int" and rows[0].b == 7 and types["c"] == "string"
+
+
+def test_stage_setting_aliases(spark):
+    agg = SpecAggregate(columns=["k"], expressions={"x": "sum"})
+    assert agg.getColumns() == ["k"] and agg.getExpression() == {"x": "sum"}
+    clamp = ClampNonNegative(column="x")
+    assert clamp.getColumn() == "x"
+    assert clamp.transform(spark.createDataFrame([(-4,)], "x int")).first().x == 0
+
+
+def test_csv_tables_with_declared_schemas(spark, sf0001, tmp_path):
+    from shelfcast.sources.tables import load_csv_tables, load_tables
+    from shelfcast.sources.text import write_csv
+    paths = []
+    for df, name in zip(load_tables(spark, sf0001), ("calendar", "sales", "prices")):
+        paths.append(write_csv(df, str(tmp_path / name)))
+    back = load_csv_tables(spark, *paths)
+    for a, b in zip(load_tables(spark, sf0001), back):
+        assert a.schema == b.schema and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
