@@ -4,7 +4,6 @@ import datetime as dt
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from shelfcast.operators.daily import daily_values
 from shelfcast.operators.windows import add_lags
