@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "approx_sales_quantiles": analytics.approx_sales_quantiles,
     "heavy_hitter_items": analytics.heavy_hitter_items,
     "stratified_series_sample": analytics.stratified_series_sample,
+    "store_dept_weekly_rollup": analytics.store_dept_weekly_rollup,
     # per-series jobs
     "series_lifecycle": series.series_lifecycle,
     "discontinued_series": series.discontinued_series,
@@ -83,6 +84,7 @@ JOBS: dict[str, Job] = {
     "melt_wide_sales": quality.melt_wide_sales,
     "event_catalog": quality.event_catalog,
     "event_distance_features": quality.event_distance_features,
+    "combined_daily_history": quality.combined_daily_history,
     # change feed, batch and streaming
     "feed_compact_latest": feed.feed_compact_latest,
     "feed_ingest_latency": feed.feed_ingest_latency,

@@ -282,3 +282,19 @@ def stratified_series_sample(spark: SparkSession, directory: str, fraction: floa
     ids = _values(spark, directory).select("id", "store_id", "dept_id").distinct()
     u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id")), 11) / F.lit(float(1 << 53))
     return ids.where(u < F.lit(fraction))
+
+
+def store_dept_weekly_rollup(spark: SparkSession, directory: str) -> DataFrame:
+    """Weekly units, revenue, selling series and priced share per store and department.
+
+    The planning grain between daily values and the monthly features: one
+    row per (store, department, calendar week) with values.
+    """
+    v = _priced_values(spark, directory)
+    agg = v.groupBy("store_id", "dept_id", "wm_yr_wk").agg(
+        F.sum("sales").alias("units"),
+        F.coalesce(F.sum(F.col("sales") * F.col("price")), F.lit(0.0)).alias("revenue"),
+        F.countDistinct(F.when(F.col("sales") > 0, F.col("id"))).alias("selling_series"),
+        F.coalesce(F.sum(F.when(F.col("price").isNotNull(), F.col("sales"))), F.lit(0)).alias("_pu"))
+    return agg.select("store_id", "dept_id", "wm_yr_wk", "units", "revenue", "selling_series",
+                      _safe_ratio(F.col("_pu"), F.col("units")).alias("priced_share"))

@@ -191,3 +191,19 @@ def event_distance_features(spark: SparkSession, directory: str) -> DataFrame:
         "d", "date",
         F.datediff(F.min(ev_date).over(ahead), F.col("date")).cast("int").alias("days_to_next_event"),
         F.datediff(F.col("date"), F.max(ev_date).over(behind)).cast("int").alias("days_since_last_event"))
+
+
+def combined_daily_history(spark: SparkSession, directory: str, output: str | None = None) -> DataFrame:
+    """Entry point: the whole long daily history, stored.
+
+    The daily sales plus the unpivoted wide export (other series of the same
+    stores), with exact repeats collapsed and rows without a series id
+    dropped.  The union needs no shuffle; the de-duplication is one shuffle
+    keyed by the whole row.
+    """
+    sales = read_sales(spark, directory)
+    wide = melt(read_wide_sales(spark, directory))
+    history = sales.unionByName(wide).where(F.col("id").isNotNull()).dropDuplicates()
+    out = output or table_path(spark, "combined_daily_history", directory)
+    history.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select(*SALES_COLUMNS)
