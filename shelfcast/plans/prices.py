@@ -120,6 +120,9 @@ def price_quality_report(spark: SparkSession, directory: str) -> DataFrame:
     """
     prices = read_prices(spark, directory)
     calendar = read_calendar(spark, directory)
+    # Every grouped check below groups by a superset of (store, item), so one
+    # shuffle by series serves them all; a series holds one row per week.
+    by_series = prices.repartition(*SERIES)
     weeks = calendar.select("wm_yr_wk").distinct()
     numbered = bounded_broadcast(
         weeks.withColumn("_wn", F.row_number().over(Window.orderBy("wm_yr_wk"))))
@@ -134,14 +137,14 @@ def price_quality_report(spark: SparkSession, directory: str) -> DataFrame:
         check("zero_price", prices, F.count(F.when(p == 0, 1))),
         check("negative_price", prices, F.count(F.when(p < 0, 1))),
     ]
-    copies = prices.groupBy(*prices.columns).agg(F.count(F.lit(1)).alias("_c"))
+    copies = by_series.groupBy(*prices.columns).agg(F.count(F.lit(1)).alias("_c"))
     repeated = check("repeated_row", copies, F.sum(F.col("_c") - 1))
-    keys = prices.groupBy(*SERIES, "wm_yr_wk").agg(
-        F.count(F.lit(1)).alias("_n"), F.countDistinct("sell_price").alias("_k"))
+    keys = copies.groupBy(*SERIES, "wm_yr_wk").agg(
+        F.sum("_c").alias("_n"), F.countDistinct("sell_price").alias("_k"))
     conflicting = check("conflicting_key", keys, F.sum(F.when(F.col("_k") >= 2, F.col("_n"))))
     unknown = check("unknown_week", prices.join(bounded_broadcast(weeks), "wm_yr_wk", "left_anti"),
                     F.count(F.lit(1)))
-    pair_weeks = prices.select(*SERIES, "wm_yr_wk", p).join(numbered, "wm_yr_wk", "inner")
+    pair_weeks = by_series.select(*SERIES, "wm_yr_wk", p).join(numbered, "wm_yr_wk", "inner")
     span = pair_weeks.groupBy(*SERIES).agg(
         F.min(F.when(p.isNotNull(), F.col("_wn"))).alias("_lo"),
         F.max(F.when(p.isNotNull(), F.col("_wn"))).alias("_hi"))

@@ -72,10 +72,13 @@ def sales_quality_report(spark: SparkSession, directory: str,
         F.count(F.when(F.col("_known").isNull(), 1)).alias("unknown_day"),
         F.count(F.when(_bad_store(), 1)).alias("bad_store_label"),
         F.count(F.when(F.col("_priced").isNull(), 1)).alias("no_price"))
-    copies = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_c")) \
-        .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated_row"))
-    keys = sales.where(F.col("id").isNotNull()).groupBy("id", "day").agg(
-        F.count(F.lit(1)).alias("_n"), F.countDistinct("sales").alias("_k")) \
+    # One shuffle by (id, day) serves both the exact-copy count (grouping by the
+    # whole row) and the conflicting-key count (grouping by id and day).
+    copies_per_row = sales.repartition("id", "day").groupBy(*SALES_COLUMNS) \
+        .agg(F.count(F.lit(1)).alias("_c"))
+    copies = copies_per_row.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated_row"))
+    keys = copies_per_row.where(F.col("id").isNotNull()).groupBy("id", "day").agg(
+        F.sum("_c").alias("_n"), F.countDistinct("sales").alias("_k")) \
         .agg(F.coalesce(F.sum(F.when(F.col("_k") >= 2, F.col("_n"))), F.lit(0)).alias("conflicting_key"))
     parts = [counts.select(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("n"))
              for c in ("rows", "null_id", "null_sales", "negative_sales")]
