@@ -64,12 +64,10 @@ def test_store_partitions_rerun(spark, sf0001):
     assert all(p.startswith("store_id=") or p.startswith("_") for p in os.listdir(out))
 
 
-def test_totals_stream_stop_and_restart(spark, sf0001):
+def _stage_feed(spark, directory, feed_dir, parts=4):
     # The feed is split into several files here so that it arrives over several micro-batches.
-    work = _fresh("shelfcast-restart-")
-    feed_dir = os.path.join(work, "feed")
-    events = read_feed(spark, sf0001).withColumn("_u", F.unix_micros("ingest_ts"))
-    cuts = events.approxQuantile("_u", [0.25, 0.5, 0.75], 0.0)
+    events = read_feed(spark, directory).withColumn("_u", F.unix_micros("ingest_ts"))
+    cuts = events.approxQuantile("_u", [i / parts for i in range(1, parts)], 0.0)
     edges = [None, *cuts, None]
     for lo, hi in zip(edges[:-1], edges[1:]):
         cond = F.lit(True)
@@ -79,22 +77,51 @@ def test_totals_stream_stop_and_restart(spark, sf0001):
             cond &= F.col("_u") <= hi
         events.where(cond).drop("_u").coalesce(1).write.mode("append").parquet(feed_dir)
         time.sleep(1.1)
-    out, ck = os.path.join(work, "out"), os.path.join(work, "progress")
-    q = streams.daily_store_totals_stream(spark, sf0001, out, ck, max_files_per_trigger=1, available_now=False,
-                                          feed_dir=feed_dir, feed_pattern="*.parquet", processing_time="1 second")
+
+
+def _run_stopped_then_resumed(start, **kw):
+    q = start(max_files_per_trigger=1, available_now=False, processing_time="1 second", **kw)
     deadline = time.time() + 120
     while time.time() < deadline and (q.lastProgress is None or q.lastProgress["batchId"] < 1
                                       or q.status["isTriggerActive"]):
         time.sleep(0.2)
     q.stop()
-    streams.daily_store_totals_stream(spark, sf0001, out, ck, max_files_per_trigger=1,
-                                      feed_dir=feed_dir, feed_pattern="*.parquet")
+    start(max_files_per_trigger=1, **kw)
     # A second restart with no new input must leave the table as it is.
-    streams.daily_store_totals_stream(spark, sf0001, out, ck, feed_dir=feed_dir, feed_pattern="*.parquet")
+    start(**kw)
+
+
+def test_totals_stream_stop_and_restart(spark, sf0001):
+    work = _fresh("shelfcast-restart-")
+    feed_dir, out, ck = (os.path.join(work, n) for n in ("feed", "out", "progress"))
+    _stage_feed(spark, sf0001, feed_dir)
+    _run_stopped_then_resumed(
+        lambda **kw: streams.daily_store_totals_stream(spark, sf0001, out, ck, feed_dir=feed_dir,
+                                                       feed_pattern="*.parquet", **kw))
     assert_same(streams.read_store_totals(spark, out), sf0001, job_sql.statement("stream_daily_store_totals"))
     shutil.rmtree(work)
 
 
+def test_series_state_survives_restart(spark, sf0001):
+    work = _fresh("shelfcast-series-restart-")
+    feed_dir, out, ck = (os.path.join(work, n) for n in ("feed", "out", "progress"))
+    _stage_feed(spark, sf0001, feed_dir)
+    _run_stopped_then_resumed(
+        lambda **kw: streams.series_new_day_stream(spark, sf0001, out, ck, feed_dir=feed_dir,
+                                                   feed_pattern="*.parquet", **kw))
+    assert_same(streams.read_series_new_day_totals(spark, out), sf0001,
+                job_sql.statement("stream_series_new_day_totals"))
+    shutil.rmtree(work)
+
+
+def test_late_events_also_reach_main_table(spark, sf0001):
+    out = _fresh("shelfcast-late-")
+    late = streams.stream_late_events(spark, sf0001, output=out)
+    main = spark.read.parquet(os.path.join(out, "events"))
+    assert late.count() > 0 and late.join(main, "event_id", "left_anti").count() == 0
+    assert main.select("event_id").distinct().count() == read_feed(spark, sf0001).select("event_id").distinct().count()
+
+
 def test_dedupe_stream_rerun_adds_nothing(spark, sf0001):
     out = _fresh("shelfcast-dedupe-")
     first = streams.stream_dedupe_feed(spark, sf0001, output=out).count()
