@@ -157,11 +157,10 @@ def monthly_features_by_store(spark: SparkSession, directory: str,
     calendar, sales, prices = load_tables(spark, directory)
     result = store_monthly(sales, calendar, prices, None, clean=True)
     out = output or table_path(spark, "monthly_features_by_store", directory)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     # The monthly result has one row per store, department and month, so
     # grouping it by store before the write yields one file per store.
     (result.repartition("store_id").write.mode("overwrite")
-        .partitionBy("store_id").parquet(out))
+        .option("partitionOverwriteMode", "dynamic").partitionBy("store_id").parquet(out))
     return spark.read.parquet(out).select(*result.columns)
 
 
