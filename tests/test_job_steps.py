@@ -127,3 +127,28 @@ def test_dedupe_stream_rerun_adds_nothing(spark, sf0001):
     first = streams.stream_dedupe_feed(spark, sf0001, output=out).count()
     assert streams.stream_dedupe_feed(spark, sf0001, output=out).count() == first
     assert first == read_feed(spark, sf0001).select("event_id").distinct().count()
+
+
+def test_totals_recover_from_failure_inside_a_batch(spark, sf0001, monkeypatch):
+    work = _fresh("shelfcast-crash-")
+    feed_dir, out, ck = (os.path.join(work, n) for n in ("feed", "out", "progress"))
+    _stage_feed(spark, sf0001, feed_dir, parts=3)
+    real = streams.store_day_totals
+    calls = {"n": 0}
+
+    def fail_on_second_batch(log, calendar):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated loss of the job after the log append")
+        return real(log, calendar)
+
+    monkeypatch.setattr(streams, "store_day_totals", fail_on_second_batch)
+    with pytest.raises(Exception):
+        streams.daily_store_totals_stream(spark, sf0001, out, ck, max_files_per_trigger=1,
+                                          feed_dir=feed_dir, feed_pattern="*.parquet")
+    monkeypatch.setattr(streams, "store_day_totals", real)
+    streams.daily_store_totals_stream(spark, sf0001, out, ck, max_files_per_trigger=1,
+                                      feed_dir=feed_dir, feed_pattern="*.parquet")
+    assert calls["n"] == 2
+    assert_same(streams.read_store_totals(spark, out), sf0001, job_sql.statement("stream_daily_store_totals"))
+    shutil.rmtree(work)
