@@ -157,9 +157,9 @@ def monthly_features_by_store(spark: SparkSession, directory: str,
     calendar, sales, prices = load_tables(spark, directory)
     result = store_monthly(sales, calendar, prices, None, clean=True)
     out = output or table_path(spark, "monthly_features_by_store", directory)
-    # The monthly result has one row per store, department and month, so
-    # grouping it by store before the write yields one file per store.
-    (result.repartition("store_id").write.mode("overwrite")
+    # Rebalancing by store yields one file per store folder; adaptive execution
+    # would split a store whose partition grew too large.
+    (result.hint("rebalance", "store_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("store_id").parquet(out))
     return spark.read.parquet(out).select(*result.columns)
 

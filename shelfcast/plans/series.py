@@ -198,9 +198,9 @@ def training_feature_matrix(spark: SparkSession, directory: str, output: str | N
     """Entry point: the training feature table, stored partitioned by store."""
     f = feature_matrix(_values(spark, directory), read_prices(spark, directory))
     out = output or table_path(spark, "training_feature_matrix", directory)
-    # Range partitioning on (store, id) splits a large store over many tasks
-    # while each task still writes into only one or two store folders.
-    f.repartitionByRange("store_id", "id").write.mode("overwrite").partitionBy("store_id").parquet(out)
+    # The rebalance hint groups rows by store for the partitioned write, and
+    # adaptive execution splits a large store over several tasks.
+    f.hint("rebalance", "store_id").write.mode("overwrite").partitionBy("store_id").parquet(out)
     return spark.read.parquet(out).select(*TRAINING_COLUMNS)
 
 
@@ -235,11 +235,11 @@ def daily_values_table(spark: SparkSession, directory: str, output: str | None =
     """Entry point: publish the cleaned daily values as a table partitioned by store.
 
     Downstream jobs can read this table instead of repeating the per-pair
-    reduction.  Range partitioning on (store, id) splits a large store over
-    several tasks while each task writes into few store folders.
+    reduction.  The rebalance hint groups rows by store for the write, and
+    adaptive execution splits a large store over several tasks.
     """
     v = daily_values(read_sales(spark, directory), read_calendar(spark, directory)) \
         .select(*DAILY_TABLE_COLUMNS)
     out = output or table_path(spark, "daily_values_table", directory)
-    v.repartitionByRange("store_id", "id").write.mode("overwrite").partitionBy("store_id").parquet(out)
+    v.hint("rebalance", "store_id").write.mode("overwrite").partitionBy("store_id").parquet(out)
     return spark.read.parquet(out).select(*DAILY_TABLE_COLUMNS)
