@@ -152,3 +152,14 @@ def test_totals_recover_from_failure_inside_a_batch(spark, sf0001, monkeypatch):
     assert calls["n"] == 2
     assert_same(streams.read_store_totals(spark, out), sf0001, job_sql.statement("stream_daily_store_totals"))
     shutil.rmtree(work)
+
+
+def test_arrival_dates_ignore_session_time_zone(spark, sf0001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = rows_of(feed.feed_ingest_latency(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    a, b = diff(shifted, rows_of(feed.feed_ingest_latency(spark, sf0001)))
+    assert not a and not b
