@@ -3,7 +3,8 @@
 Turns daily unit sales, a day calendar and weekly shelf prices into cleaned,
 enriched and aggregated feature tables for reporting and demand forecasting.
 Every job is expressed with the DataFrame API so that Catalyst plans it and
-the work is spread over the cluster; nothing is collected to the driver.
+the work is spread over the cluster; only small, bounded results reach the
+driver.
 
 Subpackages:
 
