@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.plans.retail import store_monthly
 
+# Small hand-made tables for the test; the expected rows below were computed by hand.
 SALES = [
     ("A_WI_1", "A", "D1", "WI_1", "d_1", 3),
     ("A_WI_1", "A", "D1", "WI_1", "d_2", -2),    # negative
