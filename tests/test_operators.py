@@ -178,3 +178,17 @@ def test_csv_tables_with_declared_schemas(spark, sf0001, tmp_path):
     back = load_csv_tables(spark, *paths)
     for a, b in zip(load_tables(spark, sf0001), back):
         assert a.schema == b.schema and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_pipeline_save_and_load(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+    df = spark.createDataFrame([("s", "a", -1, 2.0, 1), ("s", "a", 3, None, 2), ("t", "b", 4, 1.0, 1)],
+                               "id string, k string, sales int, sell_price double, m int")
+    pipe = Pipeline(stages=[ImputeGroupMean(keys=["id"], mode="fill"), ClampNonNegative(inputCol="sales"),
+                            LagFeatures(partitionBy=["id"], orderBy=["m"], lags=[1], target="sales"),
+                            SpecAggregate(keys=["k"], spec={"sales": "sum", "sell_price": "avg", "lag_1": "max"})])
+    model = pipe.fit(df)
+    path = str(tmp_path / "model")
+    model.write().overwrite().save(path)
+    loaded = PipelineModel.load(path)
+    assert sorted(map(tuple, loaded.transform(df).collect())) == sorted(map(tuple, model.transform(df).collect()))
