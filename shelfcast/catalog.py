@@ -103,5 +103,6 @@ JOBS: dict[str, Job] = {
     "demand_forecast_model": forecast.demand_forecast_model,
     "series_clustering": forecast.series_clustering,
     "quantile_demand_forecast": forecast.quantile_demand_forecast,
+    "quantile_forecast_coverage": forecast.quantile_forecast_coverage,
     "hierarchy_reconciliation": forecast.hierarchy_reconciliation,
 }

@@ -74,3 +74,18 @@ def test_lag_features_brute_force(spark, sf001):
                 want = [None] * min(k, len(exp)) + exp[:-k] if len(exp) > k else [None] * len(exp)
                 have = [None if pd.isna(x) else int(x) for x in g[f"lag_{k}"]]
                 assert have == want
+
+
+def test_quantile_coverage_brute_force(spark, sf001):
+    got = {r.quantile: r for r in forecast.quantile_forecast_coverage(spark, sf001).collect()}
+    q = forecast.quantile_demand_forecast(spark, sf001).toPandas()
+    act = forecast.feed_actuals(spark, sf001).toPandas()
+    j = q.merge(act, on=["id", "day"], how="left")
+    j["actual"] = j["actual"].fillna(0).astype(float)
+    for name, level in (("q10", 0.1), ("q50", 0.5), ("q90", 0.9)):
+        err = j["actual"] - j[name]
+        pinball = (err * level).where(err >= 0, err * (level - 1))
+        r = got[name]
+        assert r.n == len(j)
+        assert abs(r.share_below - (j["actual"] <= j[name]).mean()) < 1e-12
+        assert abs(r.pinball - pinball.mean()) < 1e-9
