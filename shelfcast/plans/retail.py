@@ -91,7 +91,7 @@ def monthly_rollup(daily: DataFrame, keys: Sequence[str] = ROLLUP_KEYS,
     return aggregate(daily, keys, spec or ROLLUP_SPEC)
 
 
-def store_monthly_pipeline(store: str = "WI_1", clean: bool = False) -> Pipeline:
+def store_monthly_pipeline(clean: bool = False) -> Pipeline:
     """The stage pipeline applied after the store filter."""
     if clean:
         stages = [ImputeGroupMean(inputCol="sell_price", keys=["id"], mode="fill"),
@@ -113,7 +113,7 @@ def store_monthly(sales: DataFrame, calendar: DataFrame, prices: DataFrame,
     daily = enrich_sales(sales, calendar, prices)
     if store is not None:
         daily = where_equals(daily, "store_id", store)
-    model = store_monthly_pipeline(store or "", clean).fit(daily)
+    model = store_monthly_pipeline(clean).fit(daily)
     return model.transform(daily)
 
 
