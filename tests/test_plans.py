@@ -43,3 +43,12 @@ def test_imputer_scans_sales_once(spark, sf0001):
 def test_hierarchy_single_aggregation(spark, sf0001):
     plan = _plan(analytics.hierarchy_rollup(spark, sf0001))
     assert "Expand" in plan
+
+
+def test_csv_inputs_scanned_once_each(spark, sf0001, tmp_path):
+    from shelfcast.sources.tables import load_csv_tables
+    from shelfcast.sources.text import write_csv
+    paths = [write_csv(df, str(tmp_path / n)) for df, n in zip(load_tables(spark, sf0001), ("c", "s", "p"))]
+    calendar, sales, prices = load_csv_tables(spark, *paths)
+    plan = _plan(retail.store_monthly(sales, calendar, prices, "WI_1"))
+    assert plan.count("FileScan csv") == 3
