@@ -30,3 +30,13 @@ def test_matches_sql_odd(spark, name):
 
 def test_every_sql_has_a_job():
     assert set(job_sql.names()) <= set(JOBS)
+
+
+NO_SQL = sorted(set(JOBS) - set(NAMES) - {"demand_forecast_model"})
+
+
+@pytest.mark.skipif(not os.path.isdir(ODD_DIR), reason="odd tables not present")
+@pytest.mark.parametrize("name", NO_SQL)
+def test_runs_on_odd_tables(spark, name):
+    df = JOBS[name](spark, os.path.abspath(ODD_DIR))
+    assert df.count() > 0
