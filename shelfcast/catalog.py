@@ -69,6 +69,7 @@ JOBS: dict[str, Job] = {
     "price_validity_intervals": prices.price_validity_intervals,
     "price_outliers": prices.price_outliers,
     "promo_weeks": prices.promo_weeks,
+    "promo_uplift": prices.promo_uplift,
     "price_index_by_store": prices.price_index_by_store,
     "cross_store_price_dispersion": prices.cross_store_price_dispersion,
     "price_change_features": prices.price_change_features,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import dept_of_item
 from shelfcast.operators.daily import daily_values, weekly_prices
 from shelfcast.operators.relational import bounded_broadcast
 from shelfcast.sources.tables import read_calendar, read_prices, read_sales
@@ -167,3 +168,28 @@ def unpriced_series(spark: SparkSession, directory: str) -> DataFrame:
     pairs = sales.groupBy(*SERIES).agg(F.countDistinct("day").alias("n_days"),
                                        F.sum("sales").alias("units"))
     return pairs.join(priced, list(SERIES), "left_anti")
+
+
+def promo_uplift(spark: SparkSession, directory: str, cut: float = 0.9) -> DataFrame:
+    """Units in promotion weeks against the neighbouring priced weeks, per department.
+
+    Weekly units are attached to the weekly prices once; a single window per
+    series then finds promotion weeks (priced below ``cut`` times both
+    neighbouring priced weeks) together with the neighbours' units.  The
+    baseline of a promotion is the mean units of its two neighbours.
+    """
+    weekly = _weekly(spark, directory)
+    values = daily_values(read_sales(spark, directory), read_calendar(spark, directory))
+    units = values.groupBy(*SERIES, "wm_yr_wk").agg(F.sum("sales").alias("units"))
+    priced = weekly.join(units, [*SERIES, "wm_yr_wk"], "left") \
+        .withColumn("units", F.coalesce(F.col("units"), F.lit(0)))
+    w = Window.partitionBy(*SERIES).orderBy("wm_yr_wk")
+    n = priced.select("item_id", "price", "units",
+                      F.lag("price").over(w).alias("_pp"), F.lead("price").over(w).alias("_np"),
+                      F.lag("units").over(w).alias("_pu"), F.lead("units").over(w).alias("_nu"))
+    promos = n.where((F.col("price") < cut * F.col("_pp")) & (F.col("price") < cut * F.col("_np")))
+    agg = promos.groupBy(dept_of_item("item_id").alias("dept_id")).agg(
+        F.count(F.lit(1)).alias("n_promos"), F.sum("units").alias("promo_units"),
+        F.sum((F.col("_pu") + F.col("_nu")) / 2).alias("base_units"))
+    uplift = F.when(F.col("base_units") == 0, F.lit(None)).otherwise(F.col("promo_units") / F.col("base_units"))
+    return agg.withColumn("uplift", uplift)
