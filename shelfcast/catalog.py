@@ -90,6 +90,7 @@ JOBS: dict[str, Job] = {
     "feed_compact_latest": feed.feed_compact_latest,
     "feed_ingest_latency": feed.feed_ingest_latency,
     "feed_upsert_sales_history": feed.feed_upsert_sales_history,
+    "feed_correction_impact": feed.feed_correction_impact,
     "feed_validate_quarantine": streams.feed_validate_quarantine,
     "stream_dedupe_feed": streams.stream_dedupe_feed,
     "stream_late_events": streams.stream_late_events,
