@@ -42,7 +42,7 @@ def series_lifecycle(spark: SparkSession, directory: str) -> DataFrame:
 def discontinued_series(spark: SparkSession, directory: str, silent_days: int = 28) -> DataFrame:
     """Series whose last value is more than ``silent_days`` before the history end."""
     sales, calendar = read_sales(spark, directory), read_calendar(spark, directory)
-    v = daily_values(sales, calendar)
+    v = daily_values(sales, calendar, by_series=True)
     end = latest_value_date(sales, calendar)
     last = v.groupBy("id").agg(F.max("date").alias("last_date"))
     silent = F.datediff(end, F.col("last_date"))
