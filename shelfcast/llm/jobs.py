@@ -2,17 +2,59 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm import learning, quality, toxicity
+from shelfcast.llm.packing import pack, tokenized_pieces
 from shelfcast.llm.substring_dedup import remove_repeated_passages
+from shelfcast.storage import stored
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select(*columns)
 
 
+def _vocabulary(path: str | None) -> bytes:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
+        return ranks.read()
+
+
 def remove_repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much of it repeats 13-word passages of earlier documents, and a digest of the rest."""
     out = remove_repeated_passages(_documents(spark, folder, "doc_id", "text"), window=13)
     return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, length: int = 2048, vocabulary: str | None = None) -> DataFrame:
+    """All documents packed into training sequences; one row per piece with its place and a checksum of its ids.
+
+    ``vocabulary`` is the path of a rank file on the driver, by default
+    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    docs = _documents(spark, folder, "doc_id", "text")
+    pieces = tokenized_pieces(docs, _vocabulary(vocabulary), length)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(stored(pieces), length)
+
+
+def _scored(spark: SparkSession, folder: str, label: str, operator, threshold: float) -> DataFrame:
+    """Fit on the labelled documents outside the held-out fold, then score all documents."""
+    docs = _documents(spark, folder, "doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", label)
+    model = operator.fit(docs.join(labels.where(learning.fold(F.col("doc_id")) != 0), "doc_id"), label=label)
+    out = operator.score(docs, model)
+    return out.select("doc_id", (learning.fold(F.col("doc_id")) == 0).alias("held_out"), "score",
+                      (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality for every document, learnt from the labelled ones."""
+    return _scored(spark, folder, "quality", quality, threshold=0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of toxicity for every document, learnt from the labelled ones."""
+    return _scored(spark, folder, "toxic", toxicity, threshold=0.5)
