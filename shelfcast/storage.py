@@ -14,33 +14,41 @@ import os
 import tempfile
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
+#: Private folders of local applications that name none, by application id.
+_private: dict[str, str] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared work folder of the session, creating a local one if allowed.
 
     The folder is ``spark.checkpoint.dir``; ``DataFrame.checkpoint`` writes
     below it as well.  Only a local session without the setting gets a new
-    private folder.
+    private folder, the same one for the whole application.
     """
-    path = spark.conf.get(_CONF_KEY, None)
+    context = spark.sparkContext
+    path = spark.conf.get(_CONF_KEY, None) or _private.get(context.applicationId)
     if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors; "
                 "jobs write their tables and stream progress below it"
             )
-        path = tempfile.mkdtemp(prefix="shelfcast-")
-        spark.conf.set(_CONF_KEY, path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+        path = _private[context.applicationId] = tempfile.mkdtemp(prefix="shelfcast-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and read from the shared folder from then on."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table has been written at ``path`` (only the footers are read)."""
     try:
