@@ -70,7 +70,7 @@ class QualityModel:
         return self.features(x) @ self.weights
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        return np.interp(self.raw(x), *self.steps)
+        return np.interp(self.raw(x).round(9), *self.steps)  # equal texts score alike in any batch
 
 
 def isotonic(total: np.ndarray, count: np.ndarray) -> np.ndarray:
