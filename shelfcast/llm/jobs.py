@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import learning, quality, toxicity
+from shelfcast.llm.mixing import mix
+from shelfcast.llm.nearest import integer_vectors, top_inner_products
 from shelfcast.llm.packing import pack, tokenized_pieces
 from shelfcast.llm.substring_dedup import remove_repeated_passages
 from shelfcast.storage import stored
@@ -58,3 +60,24 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of toxicity for every document, learnt from the labelled ones."""
     return _scored(spark, folder, "toxic", toxicity, threshold=0.5)
+
+
+def nearest_vectors(spark: SparkSession, folder: str, k: int = 5, every: int = 50) -> DataFrame:
+    """The ``k`` vectors closest to each query by inner product; queries are the ids divisible by ``every``."""
+    vectors = stored(integer_vectors(spark.read.parquet(f"{folder}/embeddings.parquet")))
+    return top_inner_products(vectors, vectors.where(F.col("id") % every == 0), k)
+
+
+#: Target weights of the training mix, each among its siblings: domain, then language.
+MIX_WEIGHTS = {("crawl",): 1, ("collections",): 3, ("crawl", "en"): 2, ("collections", "en"): 2}
+
+
+def domain(source: str = "source", crawled: str = "src0") -> Column:
+    """The top level of the source tree: the web crawl or the collected sources."""
+    return F.when(F.col(source) == crawled, "crawl").otherwise("collections")
+
+
+def training_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents mixed to the target weights over domain, language and source, with the epoch of each copy."""
+    docs = _documents(spark, folder, "*")
+    return mix(docs, [domain(), "lang", "source"], MIX_WEIGHTS, max_epochs=2)
