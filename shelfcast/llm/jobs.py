@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import learning, quality, toxicity
 from shelfcast.llm.mixing import mix
+from shelfcast.llm.near_copies import group_near_copies
 from shelfcast.llm.nearest import integer_vectors, top_inner_products
 from shelfcast.llm.packing import pack, tokenized_pieces
 from shelfcast.llm.substring_dedup import remove_repeated_passages
+from shelfcast.llm.suffix_dedup import remove_repeated_strings
 from shelfcast.storage import stored
 
 
@@ -19,7 +21,8 @@ def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select(*columns)
 
 
-def _vocabulary(path: str | None) -> bytes:
+def vocabulary_file(path: str | None = None) -> bytes:
+    """Content of a rank file, by default the byte-level vocabulary in the folder ``TOKENIZER_DIR`` names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
         return ranks.read()
 
@@ -30,6 +33,17 @@ def remove_repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame
     return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def remove_repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it repeats 50-byte strings of earlier documents, and a digest of the rest."""
+    out = remove_repeated_strings(_documents(spark, folder, "doc_id", "text"), window=50, whole_characters=False)
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document under links of 90 percent similarity over three-word shingles."""
+    return group_near_copies(_documents(spark, folder, "doc_id", "text"), ngram=3, percent=90).drop("text")
+
+
 def packed_sequences(spark: SparkSession, folder: str, length: int = 2048, vocabulary: str | None = None) -> DataFrame:
     """All documents packed into training sequences; one row per piece with its place and a checksum of its ids.
 
@@ -37,9 +51,9 @@ def packed_sequences(spark: SparkSession, folder: str, length: int = 2048, vocab
     ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
     """
     docs = _documents(spark, folder, "doc_id", "text")
-    pieces = tokenized_pieces(docs, _vocabulary(vocabulary), length)
+    pieces = tokenized_pieces(docs, vocabulary_file(vocabulary), length)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(stored(pieces), length)
+    return pack(pieces, length, rows=docs.count())
 
 
 def _scored(spark: SparkSession, folder: str, label: str, operator, threshold: float) -> DataFrame:

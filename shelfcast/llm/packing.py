@@ -96,22 +96,24 @@ def _packer(length: str, capacity: int, groups: int) -> Callable:
     return pack_group
 
 
-def pack(pieces: DataFrame, capacity: int, length: str = "length", group_rows: int = 30_000) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, length: str = "length", rows: int | None = None,
+         group_rows: int = 10_000) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there; offsets are gapless from 0.
 
     Each task packs a random share of about ``group_rows`` pieces, which wastes
-    a fraction of one sequence per share.  Lengths must lie between 1 and
+    a fraction of one sequence per share.  ``rows`` is about the number of
+    pieces; without it they are counted, which computes them twice.  Lengths must lie between 1 and
     ``capacity``; rows with other or null lengths fail the job.  Existing
     columns named ``sequence_id`` or ``offset`` are replaced.
     """
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    groups = max(1, -(-pieces.count() // group_rows))
+    groups = max(1, -(-(pieces.count() if rows is None else rows) // group_rows))
     bad = F.raise_error(F.lit(f"a piece must have 1 to {capacity} tokens"))
     fits = F.when(F.col(length).between(1, capacity), F.col(length)).otherwise(bad.cast("long"))
-    rows = pieces.select(*names).withColumn(length, fits)
-    tie = F.xxhash64(*[F.col(f"`{c}`") for c, kind in rows.dtypes if "map" not in kind])
-    rows = rows.select(F.pmod(tie, F.lit(groups)).alias("group"), tie.alias("tie"), F.struct("*").alias("row"))
-    schema = T.StructType([rows.schema["row"], T.StructField("sequence_id", T.LongType()),
+    fitting = pieces.select(*names).withColumn(length, fits)
+    tie = F.xxhash64(*[F.col(f"`{c}`") for c, kind in fitting.dtypes if "map" not in kind])
+    dealt = fitting.select(F.pmod(tie, F.lit(groups)).alias("group"), tie.alias("tie"), F.struct("*").alias("row"))
+    schema = T.StructType([dealt.schema["row"], T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
-    out = rows.groupBy("group").applyInArrow(_packer(length, capacity, groups), schema)
+    out = dealt.groupBy("group").applyInArrow(_packer(length, capacity, groups), schema)
     return out.select("row.*", "sequence_id", "offset")
