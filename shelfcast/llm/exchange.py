@@ -34,8 +34,12 @@ def in_chunks(docs: DataFrame, text: Column, chunk_bytes: int) -> tuple[DataFram
     return docs.select(F.pmod(spread, F.lit(chunks)).alias("chunk"), F.struct("*").alias("row")), chunks
 
 
-def deal(chunk: int, keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.Table:
-    """Messages with the chunk's distinct keys, each with its first and last owner."""
+def deal(chunk: int, keys: np.ndarray, owners: np.ndarray, buckets: int, named: bool = True) -> pa.Table:
+    """Messages with the chunk's distinct keys, each with its first and last owner.
+
+    Where it only matters that a key is shared, not ``named`` owners save their
+    bytes: the chunk stands for one owner and its complement for another.
+    """
     order = np.lexsort((owners, keys))
     keys, owners = keys[order], owners[order]
     first = np.ones(len(keys), bool)
@@ -43,7 +47,7 @@ def deal(chunk: int, keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.T
     last = np.append(first[1:], True)[: len(keys)]
     least = np.repeat(owners[first], np.diff(np.append(np.flatnonzero(first), len(keys))))
     ends = first | (last & (owners != least))
-    keys, owners = keys[ends], owners[ends]
+    keys, owners = keys[ends], owners[ends] if named else np.where(first[ends], chunk, ~chunk)
     bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     cuts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))) if len(keys) else np.zeros(0, int)
     parts = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(keys)])]

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUE = np.random.default_rng(1).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -66,6 +66,21 @@ def byte_hash(data: np.ndarray, lower: bool = False) -> RangeHash:
     return RangeHash((_BYTE_VALUE_LOWER if lower else _BYTE_VALUE)[data])
 
 
+def joined_hash(before: np.ndarray, after: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``RangeHash.of`` for ranges given as rows of bytes around a position.
+
+    ``before`` holds the bytes to the left, nearest first, and ``after`` those
+    to the right; ``lengths`` has how many of each belong to the range.
+    """
+    powers, inverse = _power_tables(before.shape[1] + after.shape[1] + 2)
+    total = np.zeros(len(lengths), np.uint64)
+    for column in range(before.shape[1]):
+        total += np.where(column < lengths[:, 0], _BYTE_VALUE[before[:, column]] * inverse[column + 1], np.uint64(0))
+    for column in range(after.shape[1]):
+        total += np.where(column < lengths[:, 1], _BYTE_VALUE[after[:, column]] * powers[column], np.uint64(0))
+    return mix(total * powers[lengths[:, 0]])
+
+
 class Slice:
     """Some whole documents: their bytes, where each begins, and their row numbers."""
 

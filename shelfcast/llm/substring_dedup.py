@@ -68,7 +68,8 @@ def _sender(text: str, doc_id: str, window: int, lengths: list[int], buckets: in
             new[1:] = (own[1:] != own[:-1]) | (of[1:] != of[:-1])
             keys.append(own[new])
             owners.append(of[new])
-        return exchange.deal(key[0].as_py(), np.concatenate(keys), np.concatenate(owners), buckets)
+        return exchange.deal(key[0].as_py(), np.concatenate(keys), np.concatenate(owners), buckets,
+                             named=lengths[-1] == window)
 
     return send if len(lengths) > 1 else lambda key, docs: send(key, docs, None)
 

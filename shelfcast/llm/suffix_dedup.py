@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from shelfcast.llm import exchange, hashing
 
-_RUNS = "range long, chunk long, shared binary, rest binary, left binary, lengths binary, least binary, more binary, context binary"
+_RUNS = "range long, chunk long, shared binary, rest binary, left binary, lengths binary, least binary, more binary"
 _ALWAYS = np.iinfo(np.int64).min
 
 
@@ -55,8 +55,11 @@ class _Anchors:
 
     def contexts(self) -> np.ndarray:
         """Hash of all that the windows around each anchor cover, and of where the anchor stands in it."""
-        around = self.hashes.of(self.at - self.before, self.at + self.after)
-        return hashing.mix(around + (self.before * 65536 + self.after).astype(np.uint64))
+        return _placed(self.hashes.of(self.at - self.before, self.at + self.after), self.before, self.after)
+
+
+def _placed(around: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return hashing.mix(around + (before * 65536 + after).astype(np.uint64))
 
 
 def _front_coded(right: np.ndarray) -> np.ndarray:
@@ -98,7 +101,7 @@ def _runs(chunk: int, parts: Iterator[hashing.Slice], ids: np.ndarray, answers:
     if len(starts):
         least, most = np.minimum.reduceat(least[order], starts), np.maximum.reduceat(most[order], starts)
     order = order[starts]
-    right, left, lengths, context = right[order], left[order], lengths[order], context[order]
+    right, left, lengths = right[order], left[order], lengths[order]
     ranges = np.searchsorted(cuts, words[order, 0], "right")
     rows = []
     for at in np.unique(ranges):
@@ -106,9 +109,9 @@ def _runs(chunk: int, parts: Iterator[hashing.Slice], ids: np.ndarray, answers:
         shared = _front_coded(right[own])
         rest = right[own][np.arange(window) >= shared[:, None]]
         rows.append((int(at), chunk, shared.astype(np.uint16), rest, left[own], lengths[own], least[own],
-                     most[own] - least[own], context[own]))
-    kinds = [pa.int64()] * 2 + [pa.binary()] * 7
-    columns = list(zip(*rows)) or [()] * 9
+                     most[own] - least[own]))
+    kinds = [pa.int64()] * 2 + [pa.binary()] * 6
+    columns = list(zip(*rows)) or [()] * 8
     return pa.table([pa.array([x if isinstance(x, int) else x.tobytes() for x in c], k) for c, k in zip(columns, kinds)],
                     [c.split()[0] for c in _RUNS.split(", ")])
 
@@ -189,15 +192,19 @@ def _merger(window: int):
     def answer(sent):
         """The windows around each anchor that other documents hold, as ranges of offsets with their first owner."""
         shared = [x.astype(np.int64) for x in column(sent, "shared", np.uint16)]
-        runs = []
-        for lcp, rest in zip(shared, column(sent, "rest", np.uint8)):
-            data = _decoded(lcp, rest, window).tobytes()
+        runs, contexts = [], []
+        for lcp, rest, left, size in zip(shared, column(sent, "rest", np.uint8), column(sent, "left", np.uint8, reach),
+                                         column(sent, "lengths", np.uint16, 2)):
+            right = _decoded(lcp, rest, window)
+            contexts.append(_placed(hashing.joined_hash(left, right, size), *size.astype(np.int64).T))
+            data = right.tobytes()
             runs.append([data[i : i + window] for i in range(0, len(data), window)])
         run, prefix = merge(runs, [x.tolist() for x in shared])
         del runs
         order = np.argsort(np.argsort(np.array(run), kind="stable"), kind="stable")
-        left, lengths, least, more, context = (np.concatenate(column(sent, *x))[order] for x in (
-            ("left", np.uint8, reach), ("lengths", np.uint16, 2), ("least", np.int64), ("more", np.int64), ("context", np.uint64)))
+        left, lengths, least, more = (np.concatenate(column(sent, *x))[order] for x in (
+            ("left", np.uint8, reach), ("lengths", np.uint16, 2), ("least", np.int64), ("more", np.int64)))
+        context = np.concatenate(contexts)[order]
         most, prefix, run = least + more, np.array(prefix), np.array(run)
         before, after = lengths.astype(np.int64).T
         first_owner = np.full((len(run), reach + 2), exchange.NO_ID)
@@ -274,19 +281,20 @@ def remove_repeated_strings(docs: DataFrame, window: int = 50, text: str = "text
     def send(key, table):
         slices, ids = parts(table)
         found = [(a.strings, ids[part.rows][a.doc]) for part in slices for a in [_Anchors(part, window)]]
-        return exchange.deal(key[0].as_py(), *(np.concatenate(x) for x in zip(*found)), chunks)
+        return exchange.deal(key[0].as_py(), *(np.concatenate(x) for x in zip(*found)), chunks, named=False)
 
     answered = exchange.shared_keys(by_chunk.applyInArrow(send, exchange.SENT))
 
-    # Where ranges end only balances the tasks; some texts' first bytes after a space will do.
-    some = docs.select(F.substring(text, 1, 4000).alias("t")).where("t <> ''").limit(500).collect()
-    heads = np.sort([int.from_bytes(t[i : i + 8].ljust(8, b"\0")) for r in some for t in [r.t.encode()]
-                     for i in range(0, len(t), 37)]).astype(np.uint64)
-    cuts = np.unique(heads[np.linspace(0, len(heads) - 1, chunks + 1).astype(int)[1:-1]]) if len(heads) else heads
+    # Where ranges end only balances the tasks, so the anchors of some documents will do.
+    some = docs.select(F.substring(text, 1, 4000).alias("t")).where("t <> ''").limit(1000).collect()
+    heads = [part.data[at : at + 8].tobytes() for part in hashing.slices(hashing.as_binary(pa.array([r.t for r in some], pa.string())))
+             for at in _Anchors(part, window).at]
+    heads = np.sort(np.array([int.from_bytes(h.ljust(8, b"\0")) for h in heads], np.uint64))
+    cuts = np.unique(heads[np.linspace(0, len(heads) - 1, 2 * chunks + 1).astype(int)[1:-1]]) if len(heads) else heads
 
     def sort(key, table, answer):
         if not table.num_rows:
-            return pa.table([pa.array([], t) for t in [pa.int64()] * 2 + [pa.binary()] * 7],
+            return pa.table([pa.array([], t) for t in [pa.int64()] * 2 + [pa.binary()] * 6],
                             [c.split()[0] for c in _RUNS.split(", ")])
         return _runs(key[0].as_py(), *parts(table), exchange.Answers(answer), window, cuts)
 
