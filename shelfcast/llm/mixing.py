@@ -18,6 +18,7 @@ Path = tuple[str, ...]
 
 #: Equal ranges of an epoch's random order; only the range where a leaf's tokens end is sorted.
 _RANGES = 4096
+_BROADCAST_LEAVES = 100_000
 
 
 def shares(amount: float, capacity: Mapping[Path, float], weights: Mapping[Path, float]) -> dict[Path, float]:
@@ -78,16 +79,24 @@ def mix(docs: DataFrame, levels: Sequence[str | Column], weights: Mapping[Path,
     totals = {tuple(r.leaf): r.total for r in rows.groupBy("leaf").agg(F.sum("size").alias("total")).collect()}
     quota = shares(sum(totals.values()) if budget is None else budget,
                    {leaf: n * max_epochs for leaf, n in totals.items()}, weights)
-    plan = spark.createDataFrame([(list(leaf), int(q // totals[leaf]), round(q % totals[leaf])) for leaf, q in quota.items()],
-                                 "leaf array<string>, full int, rest long")
-    rows = rows.join(plan, "leaf").withColumn("order", F.xxhash64(F.lit(seed), "full", "identity"))
-    rows = rows.withColumn("range", F.pmod("order", F.lit(_RANGES)))
+    def table(rows: list, schema: str) -> DataFrame:
+        """One row per leaf; broadcast unless there are very many sources."""
+        made = spark.createDataFrame(rows, schema)
+        return F.broadcast(made) if len(rows) <= _BROADCAST_LEAVES else made
 
+    plan = [(list(leaf), int(q // totals[leaf]), round(q % totals[leaf])) for leaf, q in quota.items()]
+    leaf, planned = "leaf array<string>, full int, rest long", rows.drop("row")
+    ordered = lambda some: some.withColumn("order", F.xxhash64(F.lit(seed), "full", "identity")).withColumn(
+        "range", F.pmod("order", F.lit(_RANGES)))
+
+    # One row per leaf says in which range of the order its tokens end, so the documents need no shuffle.
     before = Window.partitionBy("leaf").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ends = rows.where("rest > 0").groupBy("leaf", "range", "rest").agg(F.sum("size").alias("size"))
+    ends = ordered(planned.join(table(plan, leaf), "leaf")).where("rest > 0")
+    ends = ends.groupBy("leaf", "range", "rest").agg(F.sum("size").alias("size"))
     ends = ends.withColumn("open", F.col("rest") - F.coalesce(F.sum("size").over(before), F.lit(0)))
-    ends = ends.where("open > 0 and open <= size").select("leaf", F.col("range").alias("last"), "open")
-    rows = rows.join(ends, "leaf", "left")
+    last = {tuple(r.leaf): (r.range, r.open) for r in ends.where("open > 0 and open <= size").collect()}
+    plan = [(path, full, *last.get(tuple(path), (None, None))) for path, full, _ in plan]
+    rows = ordered(rows.join(table(plan, "leaf array<string>, full int, last long, open long"), "leaf"))
 
     whole = rows.where("last is null or range <> last").withColumn("more", F.coalesce(F.col("range") < F.col("last"), F.lit(False)))
     within = Window.partitionBy("leaf").orderBy("order", "identity").rowsBetween(Window.unboundedPreceding, -1)
