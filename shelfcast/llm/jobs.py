@@ -41,7 +41,8 @@ def remove_repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of every document under links of 90 percent similarity over three-word shingles."""
-    return group_near_copies(_documents(spark, folder, "doc_id", "text"), ngram=3, percent=90).drop("text")
+    return group_near_copies(_documents(spark, folder, "doc_id", "text"), ngram=3, percent=90,
+                             columns=["doc_id"])
 
 
 def packed_sequences(spark: SparkSession, folder: str, length: int = 2048, vocabulary: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ from shelfcast.llm import exchange, hashing
 from shelfcast.llm.components import connected
 from shelfcast.storage import stored
 
-BLOCK = 2000
+BLOCK = 500
 _SURE = 24  # short sets share at least so many first n-grams, or all that similar sets must share
 
 
@@ -194,7 +194,7 @@ def _linker(percent: int):
 
 
 def group_near_copies(docs: DataFrame, ngram: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id",
-                      chunk_bytes: int = 8 << 20) -> DataFrame:
+                      columns: list[str] | None = None, chunk_bytes: int = 8 << 20) -> DataFrame:
     """Add ``n_shingles``, the size of each document's n-gram set, and ``component_id``.
 
     Words are runs of bytes other than white space, with A-Z in lower case; a
@@ -202,8 +202,11 @@ def group_near_copies(docs: DataFrame, ngram: int = 5, percent: int = 80, text:
     Documents are linked when their sets' intersection is at least ``percent``
     of the union; ``component_id`` is the smallest id reachable over links.  A
     null or blank text has no n-grams, is linked with nothing and keeps its own
-    id.  Input columns of the new names are replaced.
+    id.  Input columns of the new names are replaced.  ``columns`` selects
+    which input columns to return (all by default); those left out, like a text
+    that is not needed any more, are not stored along the way.
     """
+    kept = [c for c in columns or docs.columns if c not in ("n_shingles", "component_id")]
     packed, chunks = exchange.in_chunks(docs, F.col(text), chunk_bytes)
     by_chunk = packed.groupBy("chunk")
 
@@ -220,7 +223,9 @@ def group_near_copies(docs: DataFrame, ngram: int = 5, percent: int = 80, text:
         return exchange.deal(key[0].as_py(), np.concatenate(keys), np.concatenate(owners), chunks)
 
     def tie(key, table, answered):
-        columns = [table["row"], [], [], [], []]
+        rows = table["row"].combine_chunks() if table["row"].num_chunks != 1 else table["row"].chunk(0)
+        columns = [pa.StructArray.from_arrays([rows.field(c) for c in carried.names], fields=[rows.type.field(c) for c in carried.names]),
+                   [], [], [], []]
         answers = exchange.Answers(answered)
         for part in parts(table) if table.num_rows else ():
             sets = _Sets(part, ngram, percent)
@@ -236,13 +241,13 @@ def group_near_copies(docs: DataFrame, ngram: int = 5, percent: int = 80, text:
             ["row", "n_shingles", "id", "ties", "grams"])
 
     answered = exchange.shared_keys(by_chunk.applyInArrow(send, exchange.SENT))
-    narrow = T.StructType([packed.schema["row"], T.StructField("n_shingles", T.LongType()), T.StructField("id", T.LongType()),
+    carried = T.StructType([packed.schema["row"].dataType[c] for c in dict.fromkeys([*kept, doc_id])])
+    narrow = T.StructType([T.StructField("row", carried), T.StructField("n_shingles", T.LongType()), T.StructField("id", T.LongType()),
                            T.StructField("ties", T.ArrayType(T.LongType())), T.StructField("grams", T.BinaryType())])
     rows = stored(by_chunk.cogroup(answered.groupBy("chunk")).applyInArrow(tie, narrow))
 
-    sets = rows.where("ties is not null").groupBy("id").agg(F.first("ties").alias("ties"), F.first("grams").alias("grams"))
-    sets = stored(sets)
-    families = connected(sets.select(F.col("id").alias("a"), F.explode("ties").alias("b")))
+    families = connected(rows.select(F.col("id").alias("a"), F.explode("ties").alias("b")))
+    sets = rows.where("grams is not null").groupBy("id").agg(F.first("grams").alias("grams"))
     members = sets.join(families, sets.id == families.node).select("id", F.col("component").alias("family"), "grams")
     sizes = members.groupBy("family").count().where("count > 1")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
@@ -256,7 +261,6 @@ def group_near_copies(docs: DataFrame, ngram: int = 5, percent: int = 80, text:
     named = rows.drop("ties", "grams").join(groups, "id", "left")
     named = named.withColumn("group", F.coalesce("component", "id"))
     first = named.where("group is not null").groupBy("group").agg(F.min(f"row.`{doc_id}`").alias("component_id"))
-    kept = [c for c in docs.columns if c not in ("n_shingles", "component_id")]
     return named.join(first, "group", "left").select(
         *[F.col(f"row.`{c}`").alias(c) for c in kept], "n_shingles",
         F.coalesce("component_id", F.col(f"row.`{doc_id}`")).alias("component_id"))
