@@ -29,8 +29,7 @@ def add_lags(df: DataFrame, column: str, keys: Sequence[str], order: Sequence[st
     cols = {}
     for k in offsets:
         k = int(k)
-        name = f"{prefix}{k}" if k >= 0 else f"{prefix}m{-k}"
-        cols[name] = F.lag(F.col(column), k).over(w) if k else F.col(column)
+        cols[f"{prefix}{k}"] = F.lag(F.col(column), k).over(w) if k else F.col(column)
     return df.withColumns(cols)
 
 

@@ -95,7 +95,7 @@ def test_lags_count_rows(spark):
 def test_lags_zero_negative_far(spark):
     out = add_lags(_lag_input(spark), "v", ["id"], ["month"], [0, -1, 5]).orderBy("month").collect()
     assert [r.lag_0 for r in out] == [10, 20, 40]
-    assert [r["lag_m1"] for r in out] == [20, 40, None]
+    assert [r["lag_-1"] for r in out] == [20, 40, None]
     assert [r.lag_5 for r in out] == [None, None, None]
 
 
