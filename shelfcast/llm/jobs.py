@@ -60,8 +60,8 @@ def packed_sequences(spark: SparkSession, folder: str, length: int = 2048, vocab
 def _scored(spark: SparkSession, folder: str, label: str, operator, threshold: float) -> DataFrame:
     """Fit on the labelled documents outside the held-out fold, then score all documents."""
     docs = _documents(spark, folder, "doc_id", "text")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", label)
-    model = operator.fit(docs.join(labels.where(learning.fold(F.col("doc_id")) != 0), "doc_id"), label=label)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(learning.fold(F.col("doc_id")) != 0)
+    model = operator.fit(learning.labelled(docs, labels, label), label=label)
     out = operator.score(docs, model)
     return out.select("doc_id", (learning.fold(F.col("doc_id")) == 0).alias("held_out"), "score",
                       (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.operators.relational import bounded_broadcast
+
 BLOCK = "block int, total binary"
 
 
@@ -34,6 +36,20 @@ def fold(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def labelled(docs: DataFrame, labels: DataFrame, label: str, doc_id: str = "doc_id", most: int = 100_000) -> DataFrame:
+    """Documents with their non-null labels, to fit a classifier on.
+
+    Beyond ``most`` labels, a hash of the id picks about so many of them.  The
+    labels are therefore small enough to be broadcast, and the texts stay where
+    they are instead of being shuffled.
+    """
+    known = labels.select(doc_id, label).where(F.col(label).isNotNull() & F.col(doc_id).isNotNull())
+    share = most / max(1, known.count())
+    if share < 1:
+        known = known.where(F.pmod(F.xxhash64(F.col(doc_id), F.lit(11)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return docs.join(bounded_broadcast(known, 2 * most), doc_id)
+
+
 def with_scores(docs: DataFrame, text: str, score, name: str = "score") -> DataFrame:
     """Add ``score(binary text array) -> float array`` as a column; one of that name is replaced."""
     names = [c for c in docs.columns if c != name]

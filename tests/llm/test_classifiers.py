@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import quality, toxicity
+from shelfcast.llm import learning, quality, toxicity
 
 ODD_TEXTS = [None, "", " ", "\n\n", "x", "é" * 50_000, "word " * 40_000]
 
@@ -48,6 +48,14 @@ def test_without_labels(labelled):
     assert toxicity.score(labelled, only_rude).agg(F.min("score")).first()[0] > 0.99
 
 
+def test_labels_are_sampled_only_beyond_the_bound(labelled):
+    docs, labels = labelled.select("doc_id", "text"), labelled.select("doc_id", "quality")
+    assert learning.labelled(docs, labels, "quality").count() == 601
+    some = learning.labelled(docs, labels, "quality", most=200)
+    assert 140 < some.count() < 260
+    assert "BroadcastHashJoin" in some._jdf.queryExecution().executedPlan().toString()
+
+
 def test_isotonic_means():
     rng = np.random.default_rng(0)
     count = rng.integers(1, 9, 40)
