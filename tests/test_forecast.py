@@ -1,6 +1,7 @@
 """Forecast jobs: acceptance of the learned model, clustering, bands, coherence, lags."""
 
 import math
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -28,12 +29,38 @@ def test_model_beats_recent_mean(spark, sf001):
     assert rmse_model <= rmse_base + 1e-9
 
 
-def test_clusters_nearest_centre(spark, sf001):
-    cl = forecast.series_clustering(spark, sf001)
+def test_examples_use_only_what_was_known(spark, sf001):
+    values, _, end = forecast._inputs(spark, sf001)
+    cut = F.date_sub(end, 28)
+    prices = forecast.weekly_prices(forecast.read_prices(spark, sf001))
+    got = forecast._examples(values, prices, cut).toPandas()
+    v = values.select("id", "date", "sales").toPandas()
+    v["date"], got["date"] = pd.to_datetime(v["date"]), pd.to_datetime(got["date"])
+    last = v["date"].max() - pd.Timedelta(days=28)
+    assert got[got.origin > 0]["date"].max() == last
+    assert (v["date"].min() + pd.Timedelta(days=56)) > got["date"].min()  # the whole history takes part
+    one = {sid: g.set_index("date")["sales"].sort_index() for sid, g in v.groupby("id")}
+    for r in got.sample(200, random_state=1).itertuples():
+        origin = last - pd.Timedelta(days=28 * r.origin)
+        assert r.date == origin + pd.Timedelta(days=int(r.step)) and 1 <= r.step <= 28
+        seen = one[r.id].loc[origin - pd.Timedelta(days=27):origin]
+        assert abs(r.base_28 - seen.mean()) < 1e-9
+
+
+def test_short_forecasts_filter_dates_before_the_first_shuffle(spark, sf001):
+    plan = forecast.moving_average_forecast(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan.split("RepartitionByExpression")[1:]
+    assert shuffled and all("LeftSemi" in below and re.search(r"date#\d+ >= ", below) for below in shuffled)
+
+
+def test_clusters_nearest_centre(spark, sf001, tmp_path):
+    cl = forecast.series_clustering(spark, sf001, output=str(tmp_path))
     prof = forecast.weekday_profiles(forecast._values(spark, sf001))
     pdf = cl.join(prof, "id").toPandas()
     cols = [f"w{d}" for d in range(1, 8)]
     centres = pdf.groupby("cluster")[cols].mean()
+    saved = spark.read.parquet(f"{tmp_path}/centres").toPandas().set_index("cluster").sort_index()
+    assert (saved[cols] - centres).abs().max().max() < 1e-9
     assert pdf["cluster"].between(0, 7).all() and len(pdf) == prof.count()
     for _, r in pdf.iterrows():
         d = ((centres - r[cols].astype(float)) ** 2).sum(axis=1) ** 0.5
