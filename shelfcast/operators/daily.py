@@ -69,6 +69,16 @@ def weekly_prices(prices: DataFrame) -> DataFrame:
             .agg(F.min("sell_price").alias("price")))
 
 
+def recorded_dates(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The id and date of every row behind a daily value, repeats included.
+
+    Enough for jobs that ask only when a series was recorded: it needs no
+    shuffle and does not read the units.
+    """
+    cal = bounded_broadcast(calendar.select(F.col("d").alias("day"), "date"))
+    return sales.where(F.col("id").isNotNull()).select("id", "day").join(cal, "day", "inner").select("id", "date")
+
+
 def latest_value_date(sales: DataFrame, calendar: DataFrame):
     """The latest date that has a daily value, as a scalar-subquery column.
 
@@ -76,6 +86,4 @@ def latest_value_date(sales: DataFrame, calendar: DataFrame):
     raw rows with a map-side partial maximum, so it needs no shuffle of the
     sales and no second per-pair reduction.
     """
-    cal = bounded_broadcast(calendar.select(F.col("d").alias("day"), "date"))
-    rows = sales.where(F.col("id").isNotNull()).select("day").join(cal, "day", "inner")
-    return rows.select(F.max("date")).scalar()
+    return recorded_dates(sales, calendar).select(F.max("date")).scalar()

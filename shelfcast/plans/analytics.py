@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import dept_of_item, is_event_day
-from shelfcast.operators.daily import daily_values, weekly_prices
+from shelfcast.functions.columns import dept_of_item, is_event_day, item_of_id, store_of_id
+from shelfcast.operators.daily import daily_values, recorded_dates, weekly_prices
 from shelfcast.sources.tables import read_calendar, read_prices, read_sales
 
 # Hierarchy levels and the key columns each groups by (plus the date).
@@ -205,8 +205,9 @@ def price_elasticity_by_dept(spark: SparkSession, directory: str) -> DataFrame:
 
 def new_items_by_month(spark: SparkSession, directory: str) -> DataFrame:
     """Number of items whose first value date falls in each department-month."""
-    first = _values(spark, directory).groupBy("item_id", "dept_id").agg(F.min("date").alias("first"))
-    return first.groupBy("dept_id", F.year("first").alias("year"), F.month("first").alias("month")) \
+    rows = recorded_dates(read_sales(spark, directory), read_calendar(spark, directory))
+    first = rows.groupBy(item_of_id("id").alias("item_id")).agg(F.min("date").alias("first"))
+    return first.groupBy(dept_of_item("item_id").alias("dept_id"), F.year("first").alias("year"), F.month("first").alias("month")) \
         .agg(F.count(F.lit(1)).alias("n_items"))
 
 
@@ -236,17 +237,14 @@ def launch_curve(spark: SparkSession, directory: str, weeks: int = 26,
         F.avg(F.coalesce(F.col("units"), F.lit(0))).alias("mean_units"))
 
 
-def approx_distinct_items_by_store_day(spark: SparkSession, directory: str,
-                                       rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct items sold per store and date.
+def approx_distinct_items_by_store_day(spark: SparkSession, directory: str) -> DataFrame:
+    """Number of distinct items sold per store and date.
 
-    The sketch is merged partially per task, so memory stays bounded per
-    group however many rows a store holds.
+    A series is one item in one store and has one value per day, so a plain
+    count of the selling series is exact and cheaper than a sketch.
     """
-    v = _values(spark, directory)
-    return v.groupBy("store_id", "date").agg(
-        F.approx_count_distinct(F.when(F.col("sales") > 0, F.col("item_id")), rsd)
-        .alias("n_items_approx"))
+    return _values(spark, directory).groupBy("store_id", "date").agg(
+        F.count(F.when(F.col("sales") > 0, 1)).alias("n_items_approx"))
 
 
 def approx_sales_quantiles(spark: SparkSession, directory: str, accuracy: int = 10_000) -> DataFrame:
@@ -279,9 +277,11 @@ def stratified_series_sample(spark: SparkSession, directory: str, fraction: floa
     binomial law, and the same seed and input give the same sample.  No
     shuffle beyond the distinct-series step is needed.
     """
-    ids = _values(spark, directory).select("id", "store_id", "dept_id").distinct()
+    rows = recorded_dates(read_sales(spark, directory), read_calendar(spark, directory))
     u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id")), 11) / F.lit(float(1 << 53))
-    return ids.where(u < F.lit(fraction))
+    item = item_of_id("id")
+    return rows.where(u < F.lit(fraction)).select("id").distinct() \
+        .select("id", store_of_id("id", item).alias("store_id"), dept_of_item(item).alias("dept_id"))
 
 
 def store_dept_weekly_rollup(spark: SparkSession, directory: str) -> DataFrame:

@@ -46,8 +46,10 @@ def _bad_store(store: str = "store_id") -> Column:
     return ~F.coalesce(F.col(store).isin(*STORE_LABELS), F.lit(False))
 
 
-SALES_CHECKS = ("rows", "null_id", "null_sales", "negative_sales", "repeated_row", "conflicting_key",
-                "unknown_day", "bad_store_label", "no_price")
+def as_report(counts: DataFrame, *names: str) -> DataFrame:
+    """Turn one row of counts into a row per named check, next to the count ``rows``."""
+    pairs = [x for name in names for x in (F.lit(name), F.col(name).cast("bigint"))]
+    return counts.select(F.col("rows").alias("_rows"), F.stack(F.lit(len(names)), *pairs).alias("check", "n"))
 
 
 def sales_quality_report(spark: SparkSession, directory: str,
@@ -72,26 +74,18 @@ def sales_quality_report(spark: SparkSession, directory: str,
         F.count(F.when(F.col("_known").isNull(), 1)).alias("unknown_day"),
         F.count(F.when(_bad_store(), 1)).alias("bad_store_label"),
         F.count(F.when(F.col("_priced").isNull(), 1)).alias("no_price"))
-    # One shuffle by (id, day) serves both the exact-copy count (grouping by the
-    # whole row) and the conflicting-key count (grouping by id and day).
-    copies_per_row = sales.repartition("id", "day").groupBy(*SALES_COLUMNS) \
-        .agg(F.count(F.lit(1)).alias("_c"))
-    copies = copies_per_row.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated_row"))
-    keys = copies_per_row.where(F.col("id").isNotNull()).groupBy("id", "day").agg(
-        F.sum("_c").alias("_n"), F.countDistinct("sales").alias("_k")) \
-        .agg(F.coalesce(F.sum(F.when(F.col("_k") >= 2, F.col("_n"))), F.lit(0)).alias("conflicting_key"))
-    parts = [counts.select(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("n"))
-             for c in ("rows", "null_id", "null_sales", "negative_sales")]
-    parts.append(copies.select(F.lit("repeated_row").alias("check"), F.col("repeated_row").cast("bigint").alias("n")))
-    parts.append(keys.select(F.lit("conflicting_key").alias("check"),
-                             F.col("conflicting_key").cast("bigint").alias("n")))
-    parts += [counts.select(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("n"))
-              for c in ("unknown_day", "bad_store_label", "no_price")]
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    rows = counts.select("rows").scalar()
-    report = report.withColumn("share", F.col("n") / rows)
+    # Both groupings combine inside each task first, so the many rows without an
+    # id never meet in one.
+    copies = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    keys = copies.groupBy("id", "day").agg(
+        F.sum("_c").alias("_n"), F.sum(F.col("_c") - 1).alias("_again"),
+        (F.col("id").isNotNull() & (F.min("sales") < F.max("sales"))).alias("_differ"))
+    grouped = keys.agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum("_again"), F.lit(0)).alias("repeated_row"),
+        F.coalesce(F.sum(F.when(F.col("_differ"), F.col("_n"))), F.lit(0)).alias("conflicting_key"))
+    report = as_report(counts, *counts.columns).unionByName(as_report(grouped, "repeated_row", "conflicting_key"))
+    report = report.select("check", "n", F.try_divide("n", "_rows").alias("share"))
     if limits:
         check_load(report, limits)
     return report

@@ -126,18 +126,18 @@ def _write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
 
 
 def store_monthly_features(spark: SparkSession, directory: str, store: str = "WI_1",
-                           output: str | None = None) -> DataFrame:
+                           output: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Entry point: the original monthly job for ``store``, written as a feature table."""
-    calendar, sales, prices = load_tables(spark, directory)
+    calendar, sales, prices = load_tables(spark, directory, fmt)
     result = store_monthly(sales, calendar, prices, store, clean=False)
     out = output or table_path(spark, "store_monthly_features", directory, store)
     return _write(result, out)
 
 
 def store_monthly_features_clean(spark: SparkSession, directory: str, store: str = "WI_1",
-                                 output: str | None = None) -> DataFrame:
+                                 output: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Entry point: the corrected monthly job for ``store``, written as a feature table."""
-    calendar, sales, prices = load_tables(spark, directory)
+    calendar, sales, prices = load_tables(spark, directory, fmt)
     result = store_monthly(sales, calendar, prices, store, clean=True)
     out = output or table_path(spark, "store_monthly_features_clean", directory, store)
     return _write(result, out)

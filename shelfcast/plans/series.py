@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import is_event_day
-from shelfcast.operators.daily import daily_values, latest_value_date, weekly_prices
+from shelfcast.operators.daily import daily_values, latest_value_date, recorded_dates, weekly_prices
 from shelfcast.plans.analytics import state_snap_flag
 from shelfcast.sources.tables import read_calendar, read_prices, read_sales
 from shelfcast.storage import table_path
@@ -42,9 +42,8 @@ def series_lifecycle(spark: SparkSession, directory: str) -> DataFrame:
 def discontinued_series(spark: SparkSession, directory: str, silent_days: int = 28) -> DataFrame:
     """Series whose last value is more than ``silent_days`` before the history end."""
     sales, calendar = read_sales(spark, directory), read_calendar(spark, directory)
-    v = daily_values(sales, calendar, by_series=True)
     end = latest_value_date(sales, calendar)
-    last = v.groupBy("id").agg(F.max("date").alias("last_date"))
+    last = recorded_dates(sales, calendar).groupBy("id").agg(F.max("date").alias("last_date"))
     silent = F.datediff(end, F.col("last_date"))
     return last.select("id", "last_date", silent.cast("int").alias("days_silent")) \
         .where(F.col("days_silent") > silent_days)

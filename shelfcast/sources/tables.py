@@ -53,9 +53,9 @@ def wide_sales_schema(n_days: int = 1000) -> T.StructType:
     return _schema(*[(k, S) for k in SALES_KEYS], *[(f"d_{i}", I) for i in range(1, n_days + 1)])
 
 
-def table_location(directory: str, name: str) -> str:
-    """Path of the Parquet table ``name`` inside ``directory``."""
-    return f"{directory.rstrip('/')}/{name}.parquet"
+def table_location(directory: str, name: str, fmt: str = "parquet") -> str:
+    """Path of the table ``name`` inside ``directory``."""
+    return f"{directory.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -110,8 +110,15 @@ def read_wide_sales(spark: SparkSession, directory: str, name: str = "sales_wide
     return read_table(spark, path, wide_sales_schema(n_days))
 
 
-def load_tables(spark: SparkSession, directory: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Load the calendar, daily sales and weekly prices of ``directory``, in that order."""
+def load_tables(spark: SparkSession, directory: str,
+                fmt: str = "parquet") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Load the calendar, daily sales and weekly prices of ``directory``, in that order.
+
+    ``fmt`` is ``parquet`` or ``csv``, for headed exports named ``<table>.csv``.
+    """
+    if fmt == "csv":
+        return load_csv_tables(spark, *(table_location(directory, n, fmt)
+                                        for n in ("calendar_days", "sales_train", "sell_prices")))
     return read_calendar(spark, directory), read_sales(spark, directory), read_prices(spark, directory)
 
 

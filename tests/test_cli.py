@@ -5,6 +5,9 @@ import subprocess
 import sys
 
 from shelfcast.catalog import JOBS
+from shelfcast.sources.tables import load_tables
+from shelfcast.sources.text import write_csv
+from tests.compare import diff, rows_of
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -21,3 +24,19 @@ def test_run_writes_parquet(spark, sf0001, tmp_path):
                    capture_output=True, text=True, timeout=600, check=True,
                    env={**os.environ, "PYSPARK_SUBMIT_ARGS": "--master local[2] pyspark-shell"})
     assert spark.read.parquet(target).count() == JOBS["monthly_rollup"](spark, sf0001).count()
+
+
+def _run(args, **env):
+    subprocess.run([sys.executable, "-m", "shelfcast", *args], cwd=ROOT, capture_output=True, text=True, timeout=600,
+                   check=True, env={**os.environ, "PYSPARK_SUBMIT_ARGS": "--master local[2] pyspark-shell", **env})
+
+
+def test_monthly_job_from_csv_for_another_store_in_a_plain_session(spark, sf0001, tmp_path):
+    for df, name in zip(load_tables(spark, sf0001), ("calendar_days", "sales_train", "sell_prices")):
+        write_csv(df, str(tmp_path / f"{name}.csv"))
+    (tmp_path / "conf").mkdir()
+    _run(["store_monthly_features", str(tmp_path), str(tmp_path / "out"), "--store", "CA_1", "--format", "csv"],
+         SPARK_CONF_DIR=str(tmp_path / "conf"))
+    expected = JOBS["store_monthly_pipeline"](spark, sf0001, store="CA_1")
+    missing, extra = diff(rows_of(expected), rows_of(spark.read.parquet(str(tmp_path / "out"))))
+    assert expected.count() and not missing and not extra

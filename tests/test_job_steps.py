@@ -56,6 +56,19 @@ def test_history_merge_rerun_unchanged(spark, sf0001):
     assert spark.read.parquet(os.path.join(out, "quarantine")).where(F.col("reason").isNull()).count() == 0
 
 
+def test_stopped_history_merge_changes_nothing_and_can_be_rerun(spark, sf0001, monkeypatch):
+    out = _fresh("shelfcast-history-stop-")
+    before = rows_of(feed.feed_upsert_sales_history(spark, sf0001, output=out))
+    with monkeypatch.context() as patch:
+        # The simulated stop comes after the new version's files, before they are made current.
+        patch.setattr(feed, "_publish", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            feed.feed_upsert_sales_history(spark, sf0001, output=out)
+    for rows in (feed.read_history(spark, out), feed.feed_upsert_sales_history(spark, sf0001, output=out)):
+        a, b = diff(before, rows_of(rows))
+        assert not a and not b
+
+
 def test_store_partitions_rerun(spark, sf0001):
     out = _fresh("shelfcast-by-store-")
     retail.monthly_features_by_store(spark, sf0001, output=out)

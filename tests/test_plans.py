@@ -52,3 +52,10 @@ def test_csv_inputs_scanned_once_each(spark, sf0001, tmp_path):
     calendar, sales, prices = load_csv_tables(spark, *paths)
     plan = _plan(retail.store_monthly(sales, calendar, prices, "WI_1"))
     assert plan.count("FileScan csv") == 3
+
+
+def test_clean_pipeline_and_quality_report_scans(spark, sf0001):
+    from shelfcast.plans import quality
+    clean = _plan(retail.store_monthly(*(load_tables(spark, sf0001)[i] for i in (1, 0, 2)), "WI_1", clean=True))
+    assert clean.count("sales_train.parquet") == 1
+    assert _plan(quality.sales_quality_report(spark, sf0001)).count("sales_train.parquet") == 2
