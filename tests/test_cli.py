@@ -34,9 +34,10 @@ def _run(args, **env):
 def test_monthly_job_from_csv_for_another_store_in_a_plain_session(spark, sf0001, tmp_path):
     for df, name in zip(load_tables(spark, sf0001), ("calendar_days", "sales_train", "sell_prices")):
         write_csv(df, str(tmp_path / f"{name}.csv"))
+    store = load_tables(spark, sf0001)[1].where("store_id rlike '^(CA|TX)_[0-9]+$'").agg({"store_id": "min"}).first()[0]
     (tmp_path / "conf").mkdir()
-    _run(["store_monthly_features", str(tmp_path), str(tmp_path / "out"), "--store", "CA_1", "--format", "csv"],
+    _run(["store_monthly_features", str(tmp_path), str(tmp_path / "out"), "--store", store, "--format", "csv"],
          SPARK_CONF_DIR=str(tmp_path / "conf"))
-    expected = JOBS["store_monthly_pipeline"](spark, sf0001, store="CA_1")
+    expected = JOBS["store_monthly_pipeline"](spark, sf0001, store=store)
     missing, extra = diff(rows_of(expected), rows_of(spark.read.parquet(str(tmp_path / "out"))))
     assert expected.count() and not missing and not extra
