@@ -23,7 +23,7 @@ from shelfcast.llm import hashing
 _GEAR = np.random.default_rng(2).integers(0, 1 << 64, 256, dtype=np.uint64)
 _LEAST, _NORMAL, _MOST = 16, 40, 160
 _STRICT, _WEAK = 63, 7
-_ENTRY = np.dtype([("digest", ">u4"), ("bytes", ">u2")])
+_ENTRY = np.dtype([("digest", ">u4"), ("bytes", ">u4")])
 
 
 def _cuts(part: hashing.Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +60,7 @@ def fingerprints(texts: pa.Array) -> list[str]:
         first = np.flatnonzero(np.concatenate(([True], (digest[1:] != digest[:-1]) | (docs[1:] != docs[:-1])))[: len(docs)])
         entries = np.empty(len(first), _ENTRY)
         entries["digest"] = digest[first]
-        entries["bytes"] = np.minimum(np.add.reduceat(size, first), 65535) if len(first) else 0
+        entries["bytes"] = np.add.reduceat(size, first) if len(first) else 0
         data, bounds = entries.tobytes(), np.searchsorted(docs[first], np.arange(len(part) + 1)) * _ENTRY.itemsize
         out += [b64encode(data[a:b]).decode() for a, b in zip(bounds, bounds[1:])]
     return out

@@ -27,6 +27,11 @@ def test_does_not_depend_on_neighbours():
     assert all(contained(x, x) == 1 for x in together)
 
 
+def test_weighs_long_repetitive_texts():
+    one, edited = fingerprints(pa.array(["x" * 150_000, "x" * 100_000 + text(5, 50_000)]))
+    assert 0.66 < contained(one, edited) < 0.67
+
+
 def test_columns(spark):
     docs = spark.createDataFrame([(1, "some text", "old", None), (2, None, "old", "b")], "id int, text string, f string, g string")
     out = add_fingerprints(docs, {"f": "text", "h": "g"}).withColumn("c", containment(F.col("f"), F.col("h")))
