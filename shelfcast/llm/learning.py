@@ -31,6 +31,36 @@ def summed(parts: DataFrame, length: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(r.total) for r in rows]) if rows else np.zeros(length)
 
 
+def minimum(measure, x: np.ndarray, rounds: int = 50, memory: int = 8, tolerance: float = 1e-3) -> np.ndarray:
+    """Where a smooth function is least, by L-BFGS; ``measure(x)`` returns its value and gradient.
+
+    Ends when a round lowers the value by less than ``tolerance`` of it.
+    """
+    (value, slope), steps = measure(x), []
+    for _ in range(rounds):
+        way, shares = slope.copy(), []
+        for s, y in reversed(steps):
+            shares.append(s @ way / (s @ y))
+            way -= shares[-1] * y
+        way *= steps[-1][0] @ steps[-1][1] / (steps[-1][1] @ steps[-1][1]) if steps else 1 / max(1e-12, np.linalg.norm(way))
+        for (s, y), share in zip(steps, reversed(shares)):
+            way += s * (share - y @ way / (s @ y))
+        size, (now, after) = 1.0, measure(x - way)
+        while now > value - 1e-4 * size * (way @ slope):
+            size /= 4
+            if size < 1e-6:
+                return x
+            now, after = measure(x - size * way)
+        s, y = -size * way, after - slope
+        if s @ y > 0:
+            steps = [*steps, (s, y)][-memory:]
+        done = value - now < tolerance * value
+        x, value, slope = x + s, now, after
+        if done:
+            break
+    return x
+
+
 def fold(doc_id: Column, folds: int = 5) -> Column:
     """A stable fold for each document id; fold 0 is held out from training."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds

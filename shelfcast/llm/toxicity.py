@@ -1,8 +1,9 @@
 """Score the toxicity of documents with a linear model over character n-grams.
 
 Every labelled text is counted: how many toxic and how many other texts hold
-each hashed n-gram.  A logistic model then weighs the n-grams that tell the
-classes apart best, each scaled by its naive Bayes log-count ratio.
+each hashed n-gram.  A logistic model then weighs all n-grams that are not
+too rare to judge, each scaled by its naive Bayes log-count ratio.  So an insult
+that few texts hold counts too, however many commoner ones there are.
 """
 
 from __future__ import annotations
@@ -11,8 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +33,8 @@ def _present(part: hashing.Slice, sizes: tuple[int, ...], wanted: np.ndarray | N
         if wanted is not None:
             keep &= wanted[bucket]
         pairs.append(doc[keep] << BUCKET_BITS | bucket[keep].astype(np.int64))
-    pairs = np.unique(np.concatenate(pairs))
+    pairs = np.sort(np.concatenate(pairs))
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pairs & (1 << BUCKET_BITS) - 1, pairs >> BUCKET_BITS
 
 
@@ -56,12 +56,12 @@ class ToxicityModel:
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sizes: tuple[int, ...] = (4, 5),
-        n_features: int = 256, penalty: float = 1e-4) -> ToxicityModel:
+        least_texts: int = 4, penalty: float = 1e-4) -> ToxicityModel:
     """Learn from every labelled row; rows with a null label are left out.
 
-    ``n_features`` buckets enter the logistic model: those whose log-count
-    ratio is largest against its standard error.  When one class is missing,
-    every text scores that class's label (0 without any labelled row).
+    Every bucket that at least ``least_texts`` texts hold enters the logistic
+    model.  When one class is missing, every text scores that class's label (0
+    without any labelled row).
     """
     rows = labelled.where(F.col(label).isNotNull()).select(text, F.col(label).cast("double").alias("y"))
     buckets = 1 << BUCKET_BITS
@@ -83,26 +83,48 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sizes: tu
     if not n.all():
         return ToxicityModel(sizes, np.zeros(buckets), 50.0 if n[1] else -50.0)
     ratio = np.log(toxic / n[1]) - np.log(clean / n[0])
-    chosen = np.argsort(-np.abs(ratio) / np.sqrt(1 / toxic + 1 / clean), kind="stable")[:n_features]
+    chosen = np.flatnonzero(counts[:, :-1].sum(0) >= least_texts)
     column = np.full(buckets, -1)
     column[chosen] = np.arange(len(chosen))
+    ratio = ratio[chosen]
 
     def measure(batches):
         for batch in batches:
             for part in hashing.slices(hashing.as_binary(batch.column(0))):
                 bucket, doc = _present(part, sizes, column >= 0)
-                x = np.zeros((len(part), len(chosen)))
-                x[doc, column[bucket]] = ratio[bucket]
-                ends = np.arange(0, x.size + 1, len(chosen), dtype=np.int32)
+                steps = np.diff(doc << BUCKET_BITS | column[bucket], prepend=0).astype(np.uint32)
+                toxic = np.asarray(batch.column(1)[part.rows]) > 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(ends, x.ravel()), batch.column(1)[part.rows]], ["x", "y"])
-
-    points = stored(rows.mapInArrow(measure, "x array<double>, y double"))
-    fitted = LogisticRegression(featuresCol="v", labelCol="y", regParam=penalty, standardization=False,
-                                maxIter=50).fit(points.select(array_to_vector("x").alias("v"), "y"))
+                    [pa.array([toxic.tobytes()], pa.binary()), pa.array([len(steps)], pa.int64()),
+                     pa.array([pa.compress(steps.tobytes(), "zstd", asbytes=True)], pa.binary())], ["toxic", "n", "steps"])
+
+    points = stored(rows.mapInArrow(measure, "toxic binary, n long, steps binary"))
+    points = points.coalesce(points.sparkSession.sparkContext.defaultParallelism)  # each task returns a whole gradient
+
+    def loss(x):
+        weights, bias = x[:-1] * ratio, x[-1]
+
+        def add(batches):
+            total = np.zeros(len(x) + 1)
+            for batch in batches:
+                for toxic, size, steps in zip(*(c.to_pylist() for c in batch.columns)):
+                    toxic = np.frombuffer(toxic, bool)
+                    pairs = np.cumsum(np.frombuffer(pa.decompress(steps, 4 * size, "zstd"), np.uint32), dtype=np.int64)
+                    at, doc = pairs & buckets - 1, pairs >> BUCKET_BITS
+                    odds = bias + np.bincount(doc, weights[at], len(toxic))
+                    wrong = 1 / (1 + np.exp(-np.clip(odds, -50, 50))) - toxic
+                    total[:-2] += np.bincount(at, wrong[doc], len(weights))
+                    total[-2:] += wrong.sum(), np.logaddexp(0, np.where(toxic, -odds, odds)).sum()
+            yield learning.blocks(total)
+
+        total = learning.summed(points.mapInArrow(add, learning.BLOCK), len(x) + 1) / n.sum()
+        slope = np.append(total[:-2] * ratio + penalty * x[:-1], total[-2])
+        return total[-1] + penalty / 2 * (x[:-1] @ x[:-1]), slope
+
+    fitted = learning.minimum(loss, np.append(np.zeros(len(chosen)), np.log(n[1] / n[0])))
     weights = np.zeros(buckets)
-    weights[chosen] = fitted.coefficients.toArray() * ratio[chosen]
-    return ToxicityModel(sizes, weights, fitted.intercept)
+    weights[chosen] = fitted[:-1] * ratio
+    return ToxicityModel(sizes, weights, fitted[-1])
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

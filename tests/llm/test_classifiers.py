@@ -40,6 +40,25 @@ def test_held_out_accuracy_and_odd_texts(spark, labelled, operator, label):
     assert operator.score(odd.where("false"), model).count() == 0
 
 
+def test_finds_many_rare_toxic_words(spark):
+    """Texts and insults are made up for the test: one insult is common, a hundred are in eight texts each."""
+    rng = random.Random(6)
+    word = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    plain, rare = [word("aeilnorst", rng.randint(2, 9)) for _ in range(2000)], [word("bcdfguvwxyz", 8) for _ in range(100)]
+    rude = ["zorkface"] * 800 + rare * 9 + [None] * 4000
+    rows = []
+    for i, insult in enumerate(rude):
+        words = rng.choices(plain, k=30)
+        if insult:
+            words[rng.randrange(30)] = insult
+        rows.append((" ".join(words), int(insult is not None), 1600 <= i < 1700))
+    texts = spark.createDataFrame(rows, "text string, toxic int, held_out boolean")
+    model = toxicity.fit(texts.where("not held_out"))
+    scored = toxicity.score(texts, model).groupBy("held_out", "toxic").agg(F.avg((F.col("score") >= 0.5).cast("int"))).collect()
+    found = {(r[0], r[1]): r[2] for r in scored}
+    assert found[True, 1] > 0.95 and found[False, 0] < 0.01
+
+
 def test_without_labels(labelled):
     none = labelled.where("false")
     assert set(quality.score(labelled, quality.fit(none)).select("score").distinct().toPandas().score) == {0.5}
