@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import learning, quality, toxicity
+from shelfcast.llm.filter_audit import audit, with_earlier_copy
 from shelfcast.llm.mixing import mix
 from shelfcast.llm.near_copies import group_near_copies
 from shelfcast.llm.nearest import integer_vectors, top_inner_products
@@ -96,3 +97,24 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents mixed to the target weights over domain, language and source, with the epoch of each copy."""
     docs = _documents(spark, folder, "*")
     return mix(docs, [domain(), "lang", "source"], MIX_WEIGHTS, max_epochs=2)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language in every order: short, repetitive, loud and marked-up texts, and copies.
+
+    A: under 200 words.  B: fewer distinct words than half of all.  C: over 3
+    percent capitals A-Z.  D: any of the marks ``#$%&*|``.  E: a document with a
+    smaller id has the same text.  A null text is empty.  ``good_lost`` and
+    ``toxic_lost`` count removed documents that are labelled so.
+    """
+    text, words = F.coalesce("text", F.lit("")), F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    docs = _documents(spark, folder, "doc_id", text.alias("text"), "lang").withColumn("words", words)
+    facts = stored(docs.select(
+        "doc_id", "lang", F.unhex(F.md5("text")).alias("content"), (F.size("words") < 200).alias("short"),
+        (100 * F.size(F.array_distinct("words")) < 50 * F.size("words")).alias("repetitive"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 3 * F.char_length("text")).alias("loud"),
+        F.col("text").rlike("[#$%&*|]").alias("marked_up")))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    return audit(with_earlier_copy(facts).join(labels, "doc_id", "left"), F.col("lang"),
+                 {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("loud"), "D": F.col("marked_up"), "E": F.col("earlier_copy")},
+                 {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1})
