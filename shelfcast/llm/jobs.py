@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import learning, quality, toxicity
+from shelfcast.llm.alignment import align
 from shelfcast.llm.filter_audit import audit, with_earlier_copy
 from shelfcast.llm.mixing import mix
 from shelfcast.llm.near_copies import group_near_copies
@@ -22,10 +23,10 @@ def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select(*columns)
 
 
-def vocabulary_file(path: str | None = None) -> bytes:
-    """Content of a rank file, by default the byte-level vocabulary in the folder ``TOKENIZER_DIR`` names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
-        return ranks.read()
+def vocabulary_file(path: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """Content of a vocabulary file, by default the one called ``name`` in the folder ``TOKENIZER_DIR`` names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
 
 
 def remove_repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +119,13 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return audit(with_earlier_copy(facts).join(labels, "doc_id", "left"), F.col("lang"),
                  {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("loud"), "D": F.col("marked_up"), "E": F.col("earlier_copy")},
                  {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1})
+
+
+def aligned_vocabularies(spark: SparkSession, folder: str, ranks: str | None = None, model: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary match in every document, and how common the matches are.
+
+    ``ranks`` and ``model`` are paths on the driver, by default files in the folder that ``TOKENIZER_DIR`` names.
+    """
+    out = align(_documents(spark, folder, "doc_id", "text"), vocabulary_file(ranks), vocabulary_file(model, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return out.withColumn("groups_sha256", digest).drop("groups")
