@@ -14,6 +14,7 @@ from shelfcast.llm.mixing import mix
 from shelfcast.llm.near_copies import group_near_copies
 from shelfcast.llm.nearest import integer_vectors, top_inner_products
 from shelfcast.llm.packing import pack, tokenized_pieces
+from shelfcast.llm.sketches import group_by_sketches
 from shelfcast.llm.substring_dedup import remove_repeated_passages
 from shelfcast.llm.suffix_dedup import remove_repeated_strings
 from shelfcast.storage import stored
@@ -129,3 +130,9 @@ def aligned_vocabularies(spark: SparkSession, folder: str, ranks: str | None = N
     out = align(_documents(spark, folder, "doc_id", "text"), vocabulary_file(ranks), vocabulary_file(model, "piece_bpe_32k.model"))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     return out.withColumn("groups_sha256", digest).drop("groups")
+
+
+def sketched_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document under links of 80 percent similarity over four-word shingles; ``kept`` marks the first of each."""
+    groups = group_by_sketches(_documents(spark, folder, "doc_id", "text"), ngram=4, percent=80, columns=["doc_id"])
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

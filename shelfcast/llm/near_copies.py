@@ -1,34 +1,22 @@
-"""Group documents whose sets of word n-grams have a high Jaccard similarity.
+"""Group documents whose sets of word n-grams have a high Jaccard similarity, by a join over prefix trees.
 
-The join is exact and has three steps.
+The join is exact.
 
 1. N-grams have one global order, that of their hashes.  Similar sets share a
    known number of n-grams among the first ones of each, so a document whose
    first n-grams hardly occur elsewhere is done.
-2. The others are tied to the smallest set that holds the same first n-grams.
-   Ties that rest on a few n-grams are dropped, within the number that similar
-   sets share at least; what remains falls into small families.
-3. Each family's sets are stored in a trie, so that sets share the work on
-   common beginnings.  A search skips every branch whose remaining lengths
-   cannot reach the threshold.
-
-Identical sets count as one throughout.  Families beyond ``BLOCK`` sets are
-joined block against block by separate tasks.
+2. The others fall into small families.  A family's sets are stored in a trie,
+   so that sets share the work on common beginnings.  A search skips every
+   branch whose remaining lengths cannot reach the threshold.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfcast.llm import exchange, hashing
-from shelfcast.llm.components import connected
-from shelfcast.storage import stored
+from shelfcast.llm.similarity import ShingleSets, group_similar
 
-BLOCK = 500
 _SURE = 24  # short sets share at least so many first n-grams, or all that similar sets must share
 
 
@@ -42,55 +30,6 @@ def _shared_first(n: np.ndarray, percent: int) -> np.ndarray:
     return np.maximum(np.minimum(_needed(n, percent), _SURE), n // 10)
 
 
-class _Sets:
-    """The n-gram sets of a slice: hashes in order, the document of each, and sizes and ids of the sets."""
-
-    def __init__(self, part: hashing.Slice, ngram: int, percent: int):
-        starts, ends, doc = part.words()
-        words = hashing.RangeHash(hashing.byte_hash(part.data, lower=True).of(starts, ends))
-        count = np.bincount(doc, minlength=len(part))
-        first = np.cumsum(count) - count
-        grams, of = words.windows(ngram), doc[: max(0, len(doc) - ngram + 1)]
-        inside = of == doc[len(doc) - len(of) :]
-        short = np.flatnonzero((count > 0) & (count < ngram))
-        grams = np.concatenate([grams[inside], words.of(first[short], first[short] + count[short])])
-        of = np.concatenate([of[inside], short])
-        order = np.lexsort((grams, of))
-        grams, of = grams[order], of[order]
-        new = np.ones(len(of), bool)
-        new[1:] = (grams[1:] != grams[:-1]) | (of[1:] != of[:-1])
-        self.grams, self.of = grams[new], of[new]
-        self.size = np.bincount(self.of, minlength=len(part))
-        self.first = np.cumsum(self.size) - self.size
-        total = np.concatenate(([0], np.cumsum(hashing.mix(self.grams ^ np.uint64(0x5BD1E995)), dtype=np.uint64))).astype(np.uint64)
-        total = total[self.first + self.size] - total[self.first]
-        self.id = hashing.mix(total + self.size.astype(np.uint64)).astype(np.int64)
-        reach = self.size - _needed(self.size, percent) + _shared_first(self.size, percent)
-        self.early = np.flatnonzero(np.arange(len(self.of)) - self.first[self.of] < reach[self.of])
-
-
-def _ties(sets: _Sets, answers: exchange.Answers, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Documents that may have a similar set, each with the smallest sets that share its first n-grams."""
-    keys, doc = sets.grams[sets.early], sets.of[sets.early]
-    shared = answers.has(keys)
-    doc, owner = doc[shared], answers.first_owner(keys[shared])
-    sure = _shared_first(_needed(sets.size, percent), percent)
-    enough = (np.bincount(doc, minlength=len(sets.size)) >= sure)[doc]
-    doc, owner = doc[enough], owner[enough]
-    if not len(doc):
-        return doc, owner
-    order = np.lexsort((owner, doc))
-    doc, owner = doc[order], owner[order]
-    firsts = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (owner[1:] != owner[:-1]))))
-    count = np.diff(np.append(firsts, len(doc)))
-    order = np.lexsort((count, doc[firsts]))
-    doc, owner, count = doc[firsts][order], owner[firsts][order], count[order]
-    upto = np.cumsum(count)
-    upto -= np.repeat((upto - count)[np.concatenate(([True], doc[1:] != doc[:-1]))], np.unique(doc, return_counts=True)[1])
-    keep = upto > ((sure - 1) // 2)[doc]
-    return doc[keep], owner[keep]
-
-
 class _Node:
     __slots__ = ("run", "children", "ends", "least", "most")
 
@@ -178,89 +117,29 @@ def similar_pairs(stored_sets: list[np.ndarray], asked: list[np.ndarray] | None,
     return links
 
 
-def _linker(percent: int):
-    def link(key, rows):
-        sets = [np.frombuffer(x.as_py(), np.uint64) for x in rows["grams"]]
-        ids, side = rows["id"].to_pylist(), np.asarray(rows["block"])
-        left, right = np.flatnonzero(side == key[1].as_py()), np.flatnonzero(side != key[1].as_py())
-        order = [*left, *right]
-        pairs = []
-        if key[1] == key[2] or (len(left) and len(right)):
-            pairs = similar_pairs([sets[i] for i in left], [sets[i] for i in right] or None, percent)
-        return pa.table({"a": pa.array([ids[order[i]] for i, _ in pairs], pa.int64()),
-                         "b": pa.array([ids[order[j]] for _, j in pairs], pa.int64())})
+class PrefixJoin:
+    """Candidates share some of their first n-grams; a trie finds the similar ones."""
 
-    return link
+    def __init__(self, ngram: int, percent: int):
+        self.ngram, self.percent = ngram, percent
 
+    def keys(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
+        reach = sets.size - _needed(sets.size, self.percent) + _shared_first(sets.size, self.percent)
+        early = np.flatnonzero(np.arange(len(sets.of)) - sets.first[sets.of] < reach[sets.of])
+        return sets.grams[early], sets.of[early]
 
-def group_near_copies(docs: DataFrame, ngram: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id",
-                      columns: list[str] | None = None, chunk_bytes: int = 8 << 20) -> DataFrame:
-    """Add ``n_shingles``, the size of each document's n-gram set, and ``component_id``.
+    def spare(self, sets: ShingleSets, shared: np.ndarray) -> np.ndarray:
+        sure = _shared_first(_needed(sets.size, self.percent), self.percent)
+        return np.where(shared < sure, shared, (sure - 1) // 2)
 
-    Words are runs of bytes other than white space, with A-Z in lower case; a
-    text with fewer than ``ngram`` words has its whole sequence as one n-gram.
-    Documents are linked when their sets' intersection is at least ``percent``
-    of the union; ``component_id`` is the smallest id reachable over links.  A
-    null or blank text has no n-grams, is linked with nothing and keeps its own
-    id.  Input columns of the new names are replaced.  ``columns`` selects
-    which input columns to return (all by default); those left out, like a text
-    that is not needed any more, are not stored along the way.
-    """
-    kept = [c for c in columns or docs.columns if c not in ("n_shingles", "component_id")]
-    packed, chunks = exchange.in_chunks(docs, F.col(text), chunk_bytes)
-    by_chunk = packed.groupBy("chunk")
-
-    def parts(table):
-        rows = table["row"].combine_chunks() if table["row"].num_chunks != 1 else table["row"].chunk(0)
-        return hashing.slices(hashing.as_binary(rows.field(text)))
-
-    def send(key, table):
-        keys, owners = [], []
-        for part in parts(table):
-            sets = _Sets(part, ngram, percent)
-            keys.append(sets.grams[sets.early])
-            owners.append(sets.id[sets.of[sets.early]])
-        return exchange.deal(key[0].as_py(), np.concatenate(keys), np.concatenate(owners), chunks)
-
-    def tie(key, table, answered):
-        rows = table["row"].combine_chunks() if table["row"].num_chunks != 1 else table["row"].chunk(0)
-        columns = [pa.StructArray.from_arrays([rows.field(c) for c in carried.names], fields=[rows.type.field(c) for c in carried.names]),
-                   [], [], [], []]
-        answers = exchange.Answers(answered)
-        for part in parts(table) if table.num_rows else ():
-            sets = _Sets(part, ngram, percent)
-            doc, owner = _ties(sets, answers, percent)
-            owners = np.split(owner, np.searchsorted(doc, np.arange(1, len(part))))
-            bounds = np.append(sets.first, len(sets.grams))
-            columns[1] += sets.size.tolist()
-            columns[2] += [i if n else None for i, n in zip(sets.id.tolist(), sets.size)]
-            columns[3] += [o.tolist() or None for o in owners]
-            columns[4] += [sets.grams[a:b].tobytes() if len(o) else None for o, a, b in zip(owners, bounds, bounds[1:])]
-        return pa.table([columns[0], *(pa.array(c, t) for c, t in zip(
-            columns[1:], (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())))],
-            ["row", "n_shingles", "id", "ties", "grams"])
+    def links(self, one: list[np.ndarray], other: list[np.ndarray] | None) -> list[tuple[int, int]]:
+        return similar_pairs(one, other, self.percent)
 
-    answered = exchange.shared_keys(by_chunk.applyInArrow(send, exchange.SENT))
-    carried = T.StructType([packed.schema["row"].dataType[c] for c in dict.fromkeys([*kept, doc_id])])
-    narrow = T.StructType([T.StructField("row", carried), T.StructField("n_shingles", T.LongType()), T.StructField("id", T.LongType()),
-                           T.StructField("ties", T.ArrayType(T.LongType())), T.StructField("grams", T.BinaryType())])
-    rows = stored(by_chunk.cogroup(answered.groupBy("chunk")).applyInArrow(tie, narrow))
 
-    families = connected(rows.select(F.col("id").alias("a"), F.explode("ties").alias("b")))
-    sets = rows.where("grams is not null").groupBy("id").agg(F.first("grams").alias("grams"))
-    members = sets.join(families, sets.id == families.node).select("id", F.col("component").alias("family"), "grams")
-    sizes = members.groupBy("family").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    members = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    members = members.select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                             "block", "id", "grams")
-    links = members.groupBy("family", "low", "high").applyInArrow(_linker(percent), "a long, b long")
-    groups = connected(links).withColumnRenamed("node", "id")
+def group_near_copies(docs: DataFrame, ngram: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id",
+                      columns: list[str] | None = None, chunk_bytes: int = 8 << 20) -> DataFrame:
+    """Group documents whose n-gram sets have an intersection of at least ``percent`` of their union.
 
-    named = rows.drop("ties", "grams").join(groups, "id", "left")
-    named = named.withColumn("group", F.coalesce("component", "id"))
-    first = named.where("group is not null").groupBy("group").agg(F.min(f"row.`{doc_id}`").alias("component_id"))
-    return named.join(first, "group", "left").select(
-        *[F.col(f"row.`{c}`").alias(c) for c in kept], "n_shingles",
-        F.coalesce("component_id", F.col(f"row.`{doc_id}`")).alias("component_id"))
+    Adds ``n_shingles`` and ``component_id`` as :func:`~shelfcast.llm.similarity.group_similar` does.
+    """
+    return group_similar(docs, PrefixJoin(ngram, percent), text, doc_id, columns, chunk_bytes)

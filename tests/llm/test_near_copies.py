@@ -4,9 +4,10 @@ import re
 import numpy as np
 import pytest
 
-from shelfcast.llm import near_copies
+from shelfcast.llm import jobs, similarity
 from shelfcast.llm.components import connected
 from shelfcast.llm.near_copies import group_near_copies, similar_pairs
+from shelfcast.llm.sketches import SketchJoin, chance, estimates, group_by_sketches, registers
 
 
 def shingles(text, n):
@@ -49,7 +50,8 @@ def sample_rows(seed):
 
 @pytest.mark.parametrize("ngram, percent, seed, block", [(3, 90, 1, 2000), (5, 80, 2, 2000), (3, 90, 3, 4), (1, 60, 4, 2000)])
 def test_matches_brute_force(spark, monkeypatch, ngram, percent, seed, block):
-    monkeypatch.setattr(near_copies, "BLOCK", block)
+    monkeypatch.setattr(similarity, "BLOCK", block)
+    monkeypatch.setattr(similarity, "PIVOTS", 2)
     rows = sample_rows(seed)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     got = group_near_copies(docs, ngram, percent, chunk_bytes=20_000).select("doc_id", "n_shingles", "component_id").collect()
@@ -57,6 +59,49 @@ def test_matches_brute_force(spark, monkeypatch, ngram, percent, seed, block):
     assert sorted(map(tuple, got), key=key) == sorted(brute_force(rows, ngram, percent), key=key)
 
 
+@pytest.mark.parametrize("ngram, percent, seed, block", [(4, 80, 1, 2000), (4, 80, 5, 5), (2, 90, 6, 3)])
+def test_sketches_match_brute_force(spark, monkeypatch, ngram, percent, seed, block):
+    monkeypatch.setattr(similarity, "BLOCK", block)
+    monkeypatch.setattr(similarity, "PIVOTS", 2)
+    rows = sample_rows(seed) + [(2000, "very long " * 100_000 + "text"), (1999, "very long " * 100_000 + "texts")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, grams string").repartition(4)
+    got = group_by_sketches(docs, ngram, percent, chunk_bytes=20_000).select("doc_id", "n_shingles", "component_id").collect()
+    key = lambda r: tuple((x is None, x or 0) for x in r)
+    assert sorted(map(tuple, got), key=key) == sorted(brute_force(rows, ngram, percent), key=key)
+    assert group_by_sketches(docs.limit(0), ngram, percent).count() == 0
+
+
+def test_estimates_are_close_and_free_of_chance():
+    rng = np.random.default_rng(1)
+    for shared, own in ((800, 100), (300, 300), (0, 500)):
+        found = []
+        for _ in range(40):
+            grams = rng.integers(0, 1 << 63, shared + 2 * own, dtype=np.uint64) * np.uint64(2)
+            sets = [np.sort(np.concatenate([grams[:shared], grams[shared + i * own:shared + (i + 1) * own]])) for i in (0, 1)]
+            both = registers(np.concatenate(sets), np.repeat([0, 1], len(sets[0])), 2)
+            found.append(estimates(both[0], both[1:], len(sets[0]), np.array([len(sets[1])]))[0][0])
+        assert abs(np.mean(found) - shared / (shared + 2 * own)) < 0.02
+    assert 0 < chance(np.float64(500), np.float64(500)) < 2**-26
+
+
+def test_large_family_with_a_hub_is_joined(monkeypatch):
+    """Sets that are each similar to one set only, and not to each other."""
+    hub = np.sort(np.random.default_rng(2).integers(0, 1 << 63, 1000, dtype=np.uint64) * np.uint64(2))
+    rng = np.random.default_rng(3)
+    sets = [np.sort(rng.permutation(hub)[:850]) for _ in range(60)]
+    assert len(SketchJoin(4, 80).links(sets, None)) == 0
+    assert len(SketchJoin(4, 80).links([*sets[:30], hub, *sets[30:]], None)) == 60
+    assert len(SketchJoin(4, 80).links([hub], sets)) == 60
+
+
+def test_job_keeps_the_first_of_each_group(spark, tmp_path):
+    rows = sample_rows(8)
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = jobs.sketched_copy_groups(spark, str(tmp_path)).collect()
+    key = lambda r: tuple((x is None, x or 0) for x in r)
+    assert sorted((tuple(r) for r in got), key=key) == sorted(((*r, r[0] == r[2]) for r in brute_force(rows, 4, 80)), key=key)
+
+
 def test_trie_finds_every_link():
     rng = np.random.default_rng(9)
     core = rng.choice(10_000, 80, replace=False)
