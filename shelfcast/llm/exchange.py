@@ -20,6 +20,7 @@ NO_ID = np.iinfo(np.int64).max
 
 SENT = "bucket long, chunk long, keys binary, owners binary"
 ANSWERED = "chunk long, keys binary, owners binary"
+COUNTED = f"{ANSWERED}, counts binary"
 
 
 def in_chunks(docs: DataFrame, text: Column, chunk_bytes: int) -> tuple[DataFrame, int]:
@@ -64,7 +65,7 @@ def gathered(parts: Iterable, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_py() for x in parts), kind)
 
 
-def _answer(sent):
+def _answer(sent, counted=False):
     keys, owners = gathered(sent["keys"], np.uint64), gathered(sent["owners"], np.int64)
     sizes = np.array([len(x.as_py()) // 8 for x in sent["keys"]])
     order = np.argsort(keys, kind="stable")
@@ -72,19 +73,21 @@ def _answer(sent):
     counts = np.diff(np.append(firsts, len(keys)))
     least = np.minimum.reduceat(owners[order], firsts)
     most = np.maximum.reduceat(owners[order], firsts)
-    best, shared = np.empty_like(owners), np.empty(len(keys), bool)
-    best[order], shared[order] = np.repeat(least, counts), np.repeat(least < most, counts)
+    best, shared, entries = np.empty_like(owners), np.empty(len(keys), bool), np.empty(len(keys), np.int64)
+    best[order], shared[order], entries[order] = (np.repeat(x, counts) for x in (least, least < most, counts))
     ends = np.cumsum(sizes)
-    parts = [(keys[a:b][shared[a:b]], best[a:b][shared[a:b]]) for a, b in zip(ends - sizes, ends)]
-    return pa.table({
-        "chunk": sent["chunk"],
-        "keys": pa.array([k.tobytes() for k, _ in parts], pa.binary()),
-        "owners": pa.array([o.tobytes() for _, o in parts], pa.binary()),
-    })
+    columns = {"keys": keys, "owners": best, **({"counts": entries} if counted else {})}
+    return pa.table({"chunk": sent["chunk"], **{
+        name: pa.array([x[a:b][shared[a:b]].tobytes() for a, b in zip(ends - sizes, ends)], pa.binary()) for name, x in columns.items()}})
+
 
+def shared_keys(sent: DataFrame, counted: bool = False) -> DataFrame:
+    """Answers to the messages of ``deal``: the keys held by documents with different ids.
 
-def shared_keys(sent: DataFrame) -> DataFrame:
-    """Answers to the messages of ``deal``: the keys held by documents with different ids."""
+    If ``counted``, also how many entries all chunks sent for each key, which grows with how common it is.
+    """
+    if counted:
+        return sent.groupBy("bucket").applyInArrow(lambda messages: _answer(messages, True), COUNTED)
     return sent.groupBy("bucket").applyInArrow(_answer, ANSWERED)
 
 
@@ -96,6 +99,8 @@ class Answers:
         order = np.argsort(keys, kind="stable")
         self._keys = np.append(keys[order], np.uint64(0))
         self._owners = np.append(owners[order], NO_ID)
+        if "counts" in answered.column_names:
+            self._counts = np.append(gathered(answered["counts"], np.int64)[order], 0)
 
     def first_owner(self, keys: np.ndarray) -> np.ndarray:
         """Smallest document id holding each key; the largest long where no other document does."""
@@ -105,3 +110,8 @@ class Answers:
     def has(self, keys: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self._keys[:-1], keys)
         return (self._keys[at] == keys) & (at < len(self._keys) - 1)
+
+    def entries(self, keys: np.ndarray) -> np.ndarray:
+        """How common each key is, if the answers are counted; 0 where no other document holds it."""
+        at = np.searchsorted(self._keys[:-1], keys)
+        return np.where(self._keys[at] == keys, self._counts[at], 0)

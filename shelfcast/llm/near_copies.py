@@ -120,6 +120,8 @@ def similar_pairs(stored_sets: list[np.ndarray], asked: list[np.ndarray] | None,
 class PrefixJoin:
     """Candidates share some of their first n-grams; a trie finds the similar ones."""
 
+    weak_share = 0.5
+
     def __init__(self, ngram: int, percent: int):
         self.ngram, self.percent = ngram, percent
 
@@ -128,9 +130,8 @@ class PrefixJoin:
         early = np.flatnonzero(np.arange(len(sets.of)) - sets.first[sets.of] < reach[sets.of])
         return sets.grams[early], sets.of[early]
 
-    def spare(self, sets: ShingleSets, shared: np.ndarray) -> np.ndarray:
-        sure = _shared_first(_needed(sets.size, self.percent), self.percent)
-        return np.where(shared < sure, shared, (sure - 1) // 2)
+    def least_shared(self, size: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        return _shared_first(_needed(size, self.percent), self.percent)
 
     def links(self, one: list[np.ndarray], other: list[np.ndarray] | None) -> list[tuple[int, int]]:
         return similar_pairs(one, other, self.percent)

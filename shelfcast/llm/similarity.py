@@ -59,15 +59,14 @@ class Method(Protocol):
     """How to find sets that may be similar, and how to tell whether they are."""
 
     ngram: int
+    #: How much of the keys that similar sets share may go to weak ties, up to a half; the rest to common keys.
+    weak_share: float
 
     def keys(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
         """Keys of the sets, and the document of each key."""
 
-    def spare(self, sets: ShingleSets, shared: np.ndarray) -> np.ndarray:
-        """How many shared keys each set may ignore and still share one with every similar set; all, if it has none.
-
-        ``shared`` has the number of keys that each document shares.
-        """
+    def least_shared(self, size: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """How many keys sets of the given sizes and numbers of keys share at least with every similar set."""
 
     def links(self, one: list[np.ndarray], other: list[np.ndarray] | None) -> list[tuple[int, int]]:
         """Similar pairs that join the sets as all similar pairs would, as numbers in ``one + other``.
@@ -76,27 +75,39 @@ class Method(Protocol):
         """
 
 
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
+
+
 def _ties(sets: ShingleSets, method: Method, answers: exchange.Answers) -> tuple[np.ndarray, np.ndarray]:
     """Documents that may have a similar set, each with the smallest sets that share its keys.
 
-    The ties that rest on the fewest keys go first, as far as the method can spare them.
+    Similar sets share at least n keys.  Of these, each may ignore its most
+    common ones, so that a passage that many documents hold does not tie them
+    all, and the ties that rest on the fewest keys, as long as one is left.
     """
     keys, doc = method.keys(sets)
-    shared = answers.has(keys)
-    doc, owner = doc[shared], answers.first_owner(keys[shared])
-    if not len(doc):
-        return doc, owner
-    spare = method.spare(sets, np.bincount(doc, minlength=len(sets.size)))
+    count, common = np.bincount(doc, minlength=len(sets.size)), answers.entries(keys)
+    least = method.least_shared(sets.size, count)
+    weak = ((least - 1) * method.weak_share).astype(np.int64)
+    order = np.lexsort((keys, common, doc))
+    keys, doc, common = keys[order], doc[order], common[order]
+    rank = np.arange(len(doc)) - (np.cumsum(count) - count)[doc]
+    enough = np.bincount(doc[common > 0], minlength=len(count)) >= least
+    keep = (common > 0) & enough[doc] & (rank <= (count - least + 2 * weak)[doc])
+    doc, owner = doc[keep], answers.first_owner(keys[keep])
     order = np.lexsort((owner, doc))
     doc, owner = doc[order], owner[order]
-    firsts = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (owner[1:] != owner[:-1]))))
-    count = np.diff(np.append(firsts, len(doc)))
-    order = np.lexsort((count, doc[firsts]))
-    doc, owner, count = doc[firsts][order], owner[firsts][order], count[order]
-    upto = np.cumsum(count)
-    upto -= np.repeat((upto - count)[np.concatenate(([True], doc[1:] != doc[:-1]))], np.unique(doc, return_counts=True)[1])
-    keep = upto > spare[doc]
-    return doc[keep], owner[keep]
+    firsts = _runs(doc, owner)
+    held = np.diff(np.append(firsts, len(doc)))
+    order = np.lexsort((held, doc[firsts]))
+    doc, owner, held = doc[firsts][order], owner[firsts][order], held[order]
+    upto, begins = np.cumsum(held), _runs(doc)
+    upto -= np.repeat((upto - held)[begins], np.diff(np.append(begins, len(doc))))
+    return doc[upto > weak[doc]], owner[upto > weak[doc]]
 
 
 def _linked(members: DataFrame, method: Method) -> DataFrame:
@@ -196,7 +207,7 @@ def group_similar(docs: DataFrame, method: Method, text: str = "text", doc_id: s
             columns[1:], (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())))],
             ["row", "n_shingles", "id", "ties", "grams"])
 
-    answered = exchange.shared_keys(by_chunk.applyInArrow(send, exchange.SENT))
+    answered = exchange.shared_keys(by_chunk.applyInArrow(send, exchange.SENT), counted=True)
     carried = T.StructType([packed.schema["row"].dataType[c] for c in dict.fromkeys([*kept, doc_id])])
     narrow = T.StructType([T.StructField("row", carried), T.StructField("n_shingles", T.LongType()), T.StructField("id", T.LongType()),
                            T.StructField("ties", T.ArrayType(T.LongType())), T.StructField("grams", T.BinaryType())])

@@ -71,15 +71,20 @@ def estimates(one: np.ndarray, others: np.ndarray, n: int, m: np.ndarray) -> tup
 class SketchJoin:
     """Candidates share bands of their sketches; estimates choose the pairs to compare in full."""
 
+    weak_share = 0.0
+
     def __init__(self, ngram: int, percent: int):
         self.ngram, self.percent = ngram, percent
 
     def keys(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
         return bands(registers(sets.grams, sets.of, len(sets.size)))
 
-    def spare(self, sets: ShingleSets, shared: np.ndarray) -> np.ndarray:
-        """Sets with a similarity of 0.8 share 26 of 64 bands on average, and fewer than 9 once in a million pairs."""
-        return np.minimum(np.minimum(sets.size, BUCKETS // BAND) // 16, 4)
+    def least_shared(self, size: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Each hash that only one of two sets holds changes one band at most.
+
+        Of the bands of large sets, 26 of 64 agree on average at a similarity of 0.8, and fewer than 9 once in a million pairs.
+        """
+        return np.maximum(keys - size * (100 - self.percent) // self.percent, np.where(size >= 128, 9, 1))
 
     def links(self, one: list[np.ndarray], other: list[np.ndarray] | None) -> list[tuple[int, int]]:
         """Compares the likeliest pairs first, and none whose sets are already joined."""
