@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
     "heavy_hitter_items": analytics.heavy_hitter_items,
     "stratified_series_sample": analytics.stratified_series_sample,
     "store_dept_weekly_rollup": analytics.store_dept_weekly_rollup,
+    "assortment_gaps": analytics.assortment_gaps,
     # per-series jobs
     "series_lifecycle": series.series_lifecycle,
     "discontinued_series": series.discontinued_series,
@@ -75,6 +76,7 @@ JOBS: dict[str, Job] = {
     "price_change_features": prices.price_change_features,
     "price_quality_report": prices.price_quality_report,
     "unpriced_series": prices.unpriced_series,
+    "promo_event_overlap": prices.promo_event_overlap,
     # data quality
     "dedupe_sales_rows": quality.dedupe_sales_rows,
     "sales_key_conflicts": quality.sales_key_conflicts,
@@ -91,6 +93,10 @@ JOBS: dict[str, Job] = {
     "feed_ingest_latency": feed.feed_ingest_latency,
     "feed_upsert_sales_history": feed.feed_upsert_sales_history,
     "feed_correction_impact": feed.feed_correction_impact,
+    "nightly_feature_refresh": feed.nightly_feature_refresh,
+    "history_load_diff": feed.history_load_diff,
+    "feed_day_completeness": feed.feed_day_completeness,
+    "sales_drift_report": feed.sales_drift_report,
     "feed_validate_quarantine": streams.feed_validate_quarantine,
     "stream_dedupe_feed": streams.stream_dedupe_feed,
     "stream_late_events": streams.stream_late_events,
@@ -102,6 +108,7 @@ JOBS: dict[str, Job] = {
     "moving_average_forecast": forecast.moving_average_forecast,
     "croston_forecast": forecast.croston_forecast,
     "forecast_accuracy": forecast.forecast_accuracy,
+    "forecast_method_selection": forecast.forecast_method_selection,
     "demand_forecast_model": forecast.demand_forecast_model,
     "series_clustering": forecast.series_clustering,
     "quantile_demand_forecast": forecast.quantile_demand_forecast,

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import dept_of_item, is_event_day, item_of_id, store_of_id
-from shelfcast.operators.daily import daily_values, recorded_dates, weekly_prices
+from shelfcast.operators.daily import daily_values, latest_value_date, recorded_dates, weekly_prices
 from shelfcast.sources.tables import read_calendar, read_prices, read_sales
+from shelfcast.storage import stored
 
 # Hierarchy levels and the key columns each groups by (plus the date).
 HIERARCHY_LEVELS = {
@@ -298,3 +299,33 @@ def store_dept_weekly_rollup(spark: SparkSession, directory: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("price").isNotNull(), F.col("sales"))), F.lit(0)).alias("_pu"))
     return agg.select("store_id", "dept_id", "wm_yr_wk", "units", "revenue", "selling_series",
                       _safe_ratio(F.col("_pu"), F.col("units")).alias("priced_share"))
+
+
+def assortment_gaps(spark: SparkSession, directory: str, k: int = 10, days: int = 28) -> DataFrame:
+    """For each store, the ``k`` items it never carried that sell best in the other stores of its state.
+
+    Items are ranked once for each state.  The ranks that a store carries leave
+    gaps, and the first ``k`` missing ranks follow from the carried ones in
+    order.  So stores are never paired with all items they lack.
+    """
+    values = _values(spark, directory)
+    recent = F.col("date") > F.date_sub(latest_value_date(read_sales(spark, directory), read_calendar(spark, directory)), days)
+    carried = values.groupBy("state_id", "store_id", "item_id").agg(
+        F.sum(F.when(recent, F.col("sales"))).alias("units"), F.count(F.when(recent, 1)).alias("n"))
+    carried = stored(carried)
+    items = carried.where("n > 0").groupBy("state_id", "item_id").agg(
+        (F.sum("units") / F.sum("n")).alias("mean_units"), F.count(F.lit(1)).alias("n_stores"))
+    best_first = Window.partitionBy("state_id").orderBy(F.desc("mean_units"), "item_id")
+    items = items.withColumn("place", F.row_number().over(best_first))
+    last = items.groupBy("state_id").agg(F.max("place").alias("last"))
+    start = carried.select("state_id", "store_id").distinct().withColumn("place", F.lit(0))
+    held = carried.join(items, ["state_id", "item_id"]).select("state_id", "store_id", "place").unionByName(start).join(last, "state_id")
+    in_order = Window.partitionBy("store_id").orderBy("place")
+    after = F.coalesce(F.lead("place").over(in_order), F.col("last") + 1)
+    missing_before = F.col("place") - F.row_number().over(in_order) + 1
+    gaps = held.select("*", after.alias("after"), missing_before.alias("before")).where((F.col("after") - F.col("place") > 1) & (F.col("before") < k))
+    upto = F.least(F.col("after") - 1, F.col("place") + k - F.col("before"))
+    gaps = gaps.withColumn("missing", F.explode(F.sequence(F.col("place") + 1, upto)))
+    gaps = gaps.select("state_id", "store_id", (F.col("before") + F.col("missing") - F.col("place")).cast("int").alias("rank"),
+                       F.col("missing").alias("place"))
+    return gaps.join(items, ["state_id", "place"]).select("store_id", "rank", "item_id", "mean_units", "n_stores")

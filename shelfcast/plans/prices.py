@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import dept_of_item
 from shelfcast.operators.daily import daily_values, weekly_prices
 from shelfcast.operators.relational import bounded_broadcast
+from shelfcast.plans.quality import calendar_events
 from shelfcast.sources.tables import read_calendar, read_prices, read_sales
 from shelfcast.storage import table_path
 
@@ -193,3 +194,35 @@ def promo_uplift(spark: SparkSession, directory: str, cut: float = 0.9) -> DataF
         F.sum((F.col("_pu") + F.col("_nu")) / 2).alias("base_units"))
     uplift = F.when(F.col("base_units") == 0, F.lit(None)).otherwise(F.col("promo_units") / F.col("base_units"))
     return agg.withColumn("uplift", uplift)
+
+
+def promo_event_overlap(spark: SparkSession, directory: str, cut: float = 0.9, shopping_days: int = 7) -> DataFrame:
+    """Price promotions that run into an event's shopping period, with the number of shared days.
+
+    A promotion is a price run below ``cut`` times both neighbouring runs; an
+    event's period ends on its date.  Both are dealt into buckets of
+    ``shopping_days`` days, so the overlap is an equal-key join on buckets.  A
+    pair is kept in the bucket where its overlap begins, so it appears once.
+    """
+    calendar = read_calendar(spark, directory)
+    in_order = Window.partitionBy(*SERIES).orderBy("valid_from_week")
+    runs = validity_intervals(_weekly(spark, directory)).select(
+        "*", F.lag("price").over(in_order).alias("_before"), F.lead("price").over(in_order).alias("_after"))
+    weeks = bounded_broadcast(calendar.groupBy("wm_yr_wk").agg(F.min("date").alias("start_date"), F.max("date").alias("end_date")))
+    promos = (runs.where((F.col("price") < cut * F.col("_before")) & (F.col("price") < cut * F.col("_after")))
+              .join(weeks.select(F.col("wm_yr_wk").alias("valid_from_week"), "start_date"), "valid_from_week")
+              .join(weeks.select(F.col("wm_yr_wk").alias("valid_to_week"), "end_date"), "valid_to_week"))
+
+    def bucket(date):
+        return F.floor(F.unix_date(date) / shopping_days)
+
+    def buckets(first, last):
+        return F.explode(F.sequence(bucket(first), bucket(last))).alias("_bucket")
+
+    events = calendar_events(calendar).select("event", F.col("date").alias("event_date")).distinct()
+    opens = F.date_sub("event_date", shopping_days - 1)
+    events = bounded_broadcast(events.select("*", opens.alias("_opens"), buckets(opens, F.col("event_date"))))
+    pairs = promos.select(*SERIES, "start_date", "end_date", "price", buckets(F.col("start_date"), F.col("end_date"))).join(events, "_bucket")
+    first, last = F.greatest("start_date", "_opens"), F.least("end_date", "event_date")
+    return pairs.where((first <= last) & (F.col("_bucket") == bucket(first))).select(
+        *SERIES, "start_date", "end_date", "price", "event", "event_date", (F.datediff(last, first) + 1).alias("overlap_days"))

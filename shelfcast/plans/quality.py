@@ -161,12 +161,16 @@ def melt_wide_sales(spark: SparkSession, directory: str, output: str | None = No
     return spark.read.parquet(out).select(*SALES_COLUMNS)
 
 
+def calendar_events(calendar: DataFrame) -> DataFrame:
+    """Every named event slot of the calendar with its ``date``, ``type`` and normalised name ``event``."""
+    slots = calendar.select("date", F.col("event_name_1").alias("name"), F.col("event_type_1").alias("type")) \
+        .unionByName(calendar.select("date", F.col("event_name_2").alias("name"), F.col("event_type_2").alias("type")))
+    return slots.where(F.col("name").isNotNull()).withColumn("event", normalize_label("name"))
+
+
 def event_catalog(spark: SparkSession, directory: str) -> DataFrame:
     """Distinct calendar events under a normalised name, with dates and an agreed type."""
-    cal = read_calendar(spark, directory)
-    slots = cal.select("date", F.col("event_name_1").alias("name"), F.col("event_type_1").alias("type")) \
-        .unionByName(cal.select("date", F.col("event_name_2").alias("name"), F.col("event_type_2").alias("type")))
-    ev = slots.where(F.col("name").isNotNull()).withColumn("event", normalize_label("name"))
+    ev = calendar_events(read_calendar(spark, directory))
     agreed = (F.min("type") == F.max("type")) & (F.count("type") == F.count(F.lit(1)))
     return ev.groupBy("event").agg(
         F.when(agreed, F.min("type")).alias("event_type"),

@@ -47,6 +47,7 @@ from shelfcast.sources.tables import (
     read_prices,
     read_sales,
 )
+from shelfcast.sources.text import read_csv
 from shelfcast.storage import table_path
 
 PRICE_KEYS = ("store_id", "item_id", "wm_yr_wk")
@@ -91,14 +92,14 @@ def monthly_rollup(daily: DataFrame, keys: Sequence[str] = ROLLUP_KEYS,
     return aggregate(daily, keys, spec or ROLLUP_SPEC)
 
 
-def store_monthly_pipeline(clean: bool = False) -> Pipeline:
-    """The stage pipeline applied after the store filter."""
+def store_monthly_pipeline(clean: bool = False, series: Sequence[str] = ("id",)) -> Pipeline:
+    """The stage pipeline applied after the store filter; ``series`` are the keys of the mean prices."""
     if clean:
-        stages = [ImputeGroupMean(inputCol="sell_price", keys=["id"], mode="fill"),
+        stages = [ImputeGroupMean(inputCol="sell_price", keys=list(series), mode="fill"),
                   ClampNonNegative(inputCol="sales"),
                   SpecAggregate(keys=list(ROLLUP_KEYS), spec=dict(ROLLUP_SPEC))]
     else:
-        stages = [ImputeGroupMean(inputCol="sell_price", keys=["id"], mode="overwrite"),
+        stages = [ImputeGroupMean(inputCol="sell_price", keys=list(series), mode="overwrite"),
                   SpecAggregate(keys=list(ROLLUP_KEYS), spec=dict(ROLLUP_SPEC))]
     return Pipeline(stages=stages)
 
@@ -108,12 +109,14 @@ def store_monthly(sales: DataFrame, calendar: DataFrame, prices: DataFrame,
     """Monthly department features of one store (all stores when ``store`` is None).
 
     The store filter is written after the joins; Catalyst pushes it into both
-    the sales and the price scan.
+    the sales and the price scan.  For all stores, mean prices are taken per
+    store label and series, so every label gets what its own run would give,
+    also where a series is reported under several labels.
     """
     daily = enrich_sales(sales, calendar, prices)
     if store is not None:
         daily = where_equals(daily, "store_id", store)
-    model = store_monthly_pipeline(clean).fit(daily)
+    model = store_monthly_pipeline(clean, ["id"] if store is not None else ["store_id", "id"]).fit(daily)
     return model.transform(daily)
 
 
@@ -164,6 +167,13 @@ def monthly_features_by_store(spark: SparkSession, directory: str,
     return spark.read.parquet(out).select(*result.columns)
 
 
+def monthly_features_from_csv(spark: SparkSession, calendar: str, sales: str, prices: str, store: str,
+                              output: str | None = None) -> DataFrame:
+    """Entry point: the original monthly job for ``store`` on three headed CSV files with inferred types."""
+    tables = [read_csv(spark, path) for path in (sales, calendar, prices)]
+    return _write(store_monthly(*tables, store), output or table_path(spark, "monthly_features_from_csv", calendar, sales, prices, store))
+
+
 def preview_rows(spark: SparkSession, directory: str, store: str = "WI_1", n: int = 5) -> DataFrame:
     """The first ``n`` monthly rows of the store in key order (replaces a console preview)."""
     calendar, sales, prices = load_tables(spark, directory)
