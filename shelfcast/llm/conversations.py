@@ -3,19 +3,22 @@
 Quoted lines start with one ``>`` per level.  Each is normalised, hashed and
 joined to the earliest message that wrote it; the message most of the shallowest
 quotes come from is the one replied to.  The replies form trees, returned in
-reading order and without the quotes.
+order and without the quotes.
+
+Messages are read once: what is kept for linking is a hash, a level and a
+length for each line.  Trees are followed by ids alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.storage import stored
 
-_QUOTE = r"^(\s*>)+"
+_QUOTE = r"^[\s>]*>"
 
 
 def _normalised(line: Column) -> Column:
@@ -26,56 +29,73 @@ def _normalised(line: Column) -> Column:
 def without_quotes(text: Column) -> Column:
     """The text's own lines, without blank ones at either end."""
     own = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(_QUOTE))
-    return F.regexp_replace(F.array_join(own, "\n"), r"^\s*\n|\s+$", "")
+    return F.regexp_replace(F.regexp_replace(F.array_join(own, "\n"), r"(?<!\s)\s+$", ""), r"^\s*\n", "")
 
 
-def link_replies(messages: DataFrame, message_id: str, sent: str, text: str, within: Sequence[str] = ()) -> DataFrame:
-    """``id`` and ``parent`` of each message that quotes an earlier one.
+def link_replies(lines: DataFrame) -> DataFrame:
+    """``id`` and ``parent`` of each message that quotes an earlier one of its ``scope``.
 
-    Messages are linked only if they agree on the ``within`` columns.  A line
-    that several messages wrote counts for the earliest of them, so a common
-    line is one row of the join, however many messages hold it.
+    ``lines`` has id, sent, scope, and the passage, level and size of each
+    line.  A line that several messages wrote counts for the earliest of them,
+    so a common line is one row of the join, however many messages hold it.
     """
-    scope = F.xxhash64(F.lit(0), *within)
-    lines = messages.where(F.col(message_id).isNotNull()).select(
-        F.col(message_id).alias("id"), F.col(sent).alias("sent"), scope.alias("scope"),
-        F.explode(F.split(text, "\n")).alias("line"))
-    marks = F.length(F.regexp_replace(F.regexp_extract("line", _QUOTE, 0), r"\s", ""))
-    lines = lines.select("id", "sent", "scope", marks.alias("level"), _normalised(F.col("line")).alias("words"))
-    lines = lines.where("words <> ''").withColumn("passage", F.xxhash64("words"))
     wrote = lines.where("level = 0").groupBy("scope", "passage").agg(F.min(F.struct("sent", "id")).alias("source"))
-    quoted = lines.where("level > 0").groupBy("scope", "passage", "id", "sent").agg(
-        F.min("level").alias("level"), F.max(F.length("words")).alias("size"))
+    quoted = lines.where("level > 0").select("scope", "passage", "id", "sent", "level", "size")
     found = quoted.join(wrote, ["scope", "passage"]).where(F.struct("sent", "id") > F.col("source"))
     votes = found.groupBy("id", "level", "source").agg(F.sum("size").alias("size"))
     best = F.max(F.struct(-F.col("level"), "size", "source"))
     return votes.groupBy("id").agg(best.alias("best")).select("id", F.col("best.source.id").alias("parent"))
 
 
+def _numbered(placed: DataFrame) -> DataFrame:
+    """Add ``position``, the place in the conversation by time, without sorting a conversation in one task.
+
+    Ranges of rows are numbered on their own; each starts after the rows that earlier ranges hold of the conversation.
+    """
+    ranges = stored(placed.repartitionByRange("conversation", "sent", "id").withColumn("range", F.spark_partition_id()))
+    earlier = Window.partitionBy("conversation").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    held = ranges.groupBy("conversation", "range").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    within = F.row_number().over(Window.partitionBy("conversation", "range").orderBy("sent", "id"))
+    return ranges.withColumn("place", within).join(held, ["conversation", "range"]) \
+        .withColumn("position", F.col("before") + F.col("place"))
+
+
 def conversations(messages: DataFrame, message_id: str = "message_id", sent: str = "sent", text: str = "text",
                   within: Sequence[str] = ()) -> DataFrame:
-    """Each message with its ``conversation`` (first message), ``parent``, ``depth`` and ``reading_order``.
-
-    Sorting a conversation by ``reading_order`` puts every reply below the
-    message it answers.  The text loses its quotes.  Messages that quote
-    nothing known start a conversation of their own, as do those with a null id
-    (whose conversation is null).  Ids must be unique; ``sent`` orders messages,
-    ties by id.  Input columns of the new names are replaced.
+    """Each message with its ``conversation`` (first message), ``parent``, ``depth`` and ``position``.
+
+    Sorting a conversation by ``position`` (from 1) puts every reply after the
+    message it answers.  The text loses its quotes.  Messages are linked only
+    if they agree on the ``within`` columns.  Those that quote nothing known
+    start a conversation of their own, as do those with a null id (whose new
+    columns are null).  ``sent`` orders messages, ties by id.  Rows that share an
+    id are one message, sent at the earliest of their times.  Input columns of
+    the new names are replaced.
     """
-    links = link_replies(messages, message_id, sent, text, within)
-    ids = messages.where(F.col(message_id).isNotNull()).select(F.col(message_id).alias("id"), F.col(sent).alias("sent"))
-    above = stored(ids.join(links, "id", "left").select(
-        "id", "parent", F.col("parent").alias("up"), F.array(F.struct("sent", "id")).alias("path")))
-    while above.where("up is not null").limit(1).count():  # each round doubles the known part of every path
-        upper = above.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("path").alias("start"))
-        above = stored(above.join(upper, "up", "left").select(
-            "id", "parent", F.col("next").alias("up"),
-            F.when(F.col("start").isNull(), F.col("path")).otherwise(F.concat("start", "path")).alias("path")))
-    new = ["conversation", "parent", "depth", "reading_order"]
-    placed = above.select(F.col("id").alias("_id"), F.struct(
-        F.col("path")[0]["id"].alias("conversation"), "parent", (F.size("path") - 1).alias("depth"),
-        F.col("path").alias("reading_order")).alias("_place"))
-    rows = messages.select(F.struct("*").alias("_row"), F.col(message_id).alias("_id")).join(placed, "_id", "left")
+    new = ["conversation", "parent", "depth", "position"]
     kept = [c for c in messages.columns if c not in new]
-    return rows.select(*[(without_quotes(F.col(f"_row.`{c}`")) if c == text else F.col(f"_row.`{c}`")).alias(c) for c in kept],
-                       *[F.col(f"_place.{c}").alias(c) for c in new])
+    marks = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, _QUOTE, 0), r"\s", ""))
+    words = F.transform(F.split(text, "\n"), lambda line: F.struct(marks(line).alias("level"), _normalised(line).alias("words")))
+    words = F.filter(words, lambda line: line["words"] != "")
+    rows = messages.select(
+        F.struct(*[(without_quotes(F.col(f"`{c}`")) if c == text else F.col(f"`{c}`")).alias(c) for c in kept]).alias("row"),
+        F.col(message_id).alias("id"), F.col(sent).alias("sent"), F.xxhash64(F.lit(0), *within).alias("scope"), words.alias("lines"))
+    rows = stored(rows.select("row", "id", "sent", "scope", F.transform("lines", lambda x: F.xxhash64(x["words"])).alias("passages"),
+                              F.transform("lines", lambda x: x["level"]).alias("levels"),
+                              F.transform("lines", lambda x: F.length(x["words"])).alias("sizes")))
+    ids = rows.where("id is not null").groupBy("id").agg(F.min("sent").alias("sent"))
+    lines = rows.where("id is not null").select("id", "sent", "scope", F.inline(F.arrays_zip(
+        F.col("passages").alias("passage"), F.col("levels").alias("level"), F.col("sizes").alias("size"))))
+    # ``up`` is the furthest known message above, ``depth`` steps away; each round doubles the steps.
+    above = stored(ids.join(link_replies(lines), "id", "left").select(
+        "id", "sent", "parent", F.coalesce("parent", "id").alias("up"), F.col("parent").isNotNull().cast("int").alias("depth")))
+    while True:
+        upper = above.where("depth > 0").select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        further = above.join(upper, "up", "left")
+        if further.where("next is not null").isEmpty():
+            break
+        above = stored(further.select("id", "sent", "parent", F.coalesce("next", "up").alias("up"),
+                                      (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")))
+    placed = _numbered(above.withColumnRenamed("up", "conversation")).select("id", F.struct(*new).alias("place"))
+    return rows.select("row", "id").join(placed, "id", "left").select(
+        *[F.col(f"row.`{c}`").alias(c) for c in kept], *[F.col(f"place.{c}").alias(c) for c in new])
