@@ -110,8 +110,11 @@ def _ties(sets: ShingleSets, method: Method, answers: exchange.Answers) -> tuple
     return doc[upto > weak[doc]], owner[upto > weak[doc]]
 
 
-def _linked(members: DataFrame, method: Method) -> DataFrame:
-    """Links among the members of each ``family`` and ``task``; rows of side 1, if any, are compared with those of side 0."""
+def _linked(members: DataFrame, sets: DataFrame, method: Method) -> DataFrame:
+    """Links among the members of each ``family`` and ``task``; if ``across``, rows of side 1 are compared with those of side 0.
+
+    The sets join their tasks here and not before, since they are most of the bytes.
+    """
 
     def link(key, rows):
         sets, ids, side = [np.frombuffer(x.as_py(), np.uint64) for x in rows["grams"]], rows["id"].to_pylist(), np.asarray(rows["side"])
@@ -122,11 +125,11 @@ def _linked(members: DataFrame, method: Method) -> DataFrame:
         return pa.table({"a": pa.array([ids[order[i]] for i, _ in pairs], pa.int64()),
                          "b": pa.array([ids[order[j]] for _, j in pairs], pa.int64())})
 
-    return members.select("family", "task", "across", "side", "id", "grams").groupBy("family", "task", "across").applyInArrow(link, "a long, b long")
+    return members.select("family", "task", "across", "side", "id").join(sets, "id").groupBy("family", "task", "across").applyInArrow(link, "a long, b long")
 
 
-def _family_links(members: DataFrame, method: Method) -> DataFrame:
-    """Components of the ``family`` members ``id`` with their ``grams``, as ``node`` and ``component``."""
+def _family_links(members: DataFrame, sets: DataFrame, method: Method) -> DataFrame:
+    """``node`` and ``component`` of the similar sets, given the ``id`` of each ``family`` member and the ``grams`` of each id."""
     sizes = stored(members.groupBy("family").count().where("count > 1"))
     members = members.join(sizes, "family")
     blocks = F.ceil(F.col("count") / BLOCK)
@@ -135,7 +138,7 @@ def _family_links(members: DataFrame, method: Method) -> DataFrame:
     own = F.array(F.pmod(F.xxhash64("id"), blocks))
     task = F.explode(F.when(pivot, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(own))
     plain = members.withColumn("task", task).withColumns({"task": F.col("task").cast("string"), "across": F.lit(False), "side": F.lit(0)})
-    links = stored(_linked(plain, method))
+    links = stored(_linked(plain, sets, method))
     groups = connected(links)
     if (sizes.agg(F.max("count")).first()[0] or 0) <= BLOCK:
         return groups
@@ -158,7 +161,7 @@ def _family_links(members: DataFrame, method: Method) -> DataFrame:
     among = guest.withColumn("h", every("guests")).withColumns({
         "task": F.concat_ws("-", F.least("h", "g"), F.greatest("h", "g")), "across": F.col("h") != F.col("g"),
         "side": (F.col("g") > F.col("h")).cast("int")})
-    return connected(links.unionByName(_linked(visits, method)).unionByName(_linked(among, method)))
+    return connected(links.unionByName(_linked(visits, sets, method)).unionByName(_linked(among, sets, method)))
 
 
 def group_similar(docs: DataFrame, method: Method, text: str = "text", doc_id: str = "doc_id",
@@ -215,8 +218,8 @@ def group_similar(docs: DataFrame, method: Method, text: str = "text", doc_id: s
 
     families = connected(rows.select(F.col("id").alias("a"), F.explode("ties").alias("b")))
     sets = rows.where("grams is not null").groupBy("id").agg(F.first("grams").alias("grams"))
-    members = sets.join(families, sets.id == families.node).select("id", F.col("component").alias("family"), "grams")
-    groups = _family_links(members, method).withColumnRenamed("node", "id")
+    members = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
+    groups = _family_links(members, sets, method).withColumnRenamed("node", "id")
 
     named = rows.drop("ties", "grams").join(groups, "id", "left")
     named = named.withColumn("group", F.coalesce("component", "id"))

@@ -82,9 +82,13 @@ class SketchJoin:
     def least_shared(self, size: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Each hash that only one of two sets holds changes one band at most.
 
-        Of the bands of large sets, 26 of 64 agree on average at a similarity of 0.8, and fewer than 9 once in a million pairs.
+        Large sets share more bands than that tells.  At the threshold a bucket of the union agrees with the probability
+        of the similarity, which gives the mean number of equal bands; fewer than 18 below it are about as rare as one in a million.
         """
-        return np.maximum(keys - size * (100 - self.percent) // self.percent, np.where(size >= 128, 9, 1))
+        most = size * 100 / self.percent  # hashes in the union with a similar set
+        filled = 1 - np.exp(-most / BUCKETS)
+        mean = BUCKETS // BAND * ((1 - filled * (1 - self.percent / 100)) ** BAND - (1 - filled) ** BAND)
+        return np.maximum(keys - size * (100 - self.percent) // self.percent, np.where(size >= 128, mean - 18, 1).astype(np.int64))
 
     def links(self, one: list[np.ndarray], other: list[np.ndarray] | None) -> list[tuple[int, int]]:
         """Compares the likeliest pairs first, and none whose sets are already joined."""
