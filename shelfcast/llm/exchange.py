@@ -65,7 +65,7 @@ def gathered(parts: Iterable, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_py() for x in parts), kind)
 
 
-def _answer(sent, counted=False):
+def _answer(sent: pa.Table, counted: bool) -> pa.Table:
     keys, owners = gathered(sent["keys"], np.uint64), gathered(sent["owners"], np.int64)
     sizes = np.array([len(x.as_py()) // 8 for x in sent["keys"]])
     order = np.argsort(keys, kind="stable")
@@ -86,9 +86,7 @@ def shared_keys(sent: DataFrame, counted: bool = False) -> DataFrame:
 
     If ``counted``, also how many entries all chunks sent for each key, which grows with how common it is.
     """
-    if counted:
-        return sent.groupBy("bucket").applyInArrow(lambda messages: _answer(messages, True), COUNTED)
-    return sent.groupBy("bucket").applyInArrow(_answer, ANSWERED)
+    return sent.groupBy("bucket").applyInArrow(lambda messages: _answer(messages, counted), COUNTED if counted else ANSWERED)
 
 
 class Answers:
