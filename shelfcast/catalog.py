@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans import analytics, feed, forecast, ingest, prices, quality, retail, series
+from shelfcast.plans import analytics, feed, forecast, ingest, models, prices, quality, retail, series
 from shelfcast.streaming import feed as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -95,6 +95,7 @@ JOBS: dict[str, Job] = {
     "feed_correction_impact": feed.feed_correction_impact,
     "nightly_feature_refresh": feed.nightly_feature_refresh,
     "history_load_diff": feed.history_load_diff,
+    "sales_version_history": feed.sales_version_history,
     "feed_day_completeness": feed.feed_day_completeness,
     "sales_drift_report": feed.sales_drift_report,
     "feed_validate_quarantine": streams.feed_validate_quarantine,
@@ -103,6 +104,8 @@ JOBS: dict[str, Job] = {
     "stream_enrich_feed": streams.stream_enrich_feed,
     "stream_daily_store_totals": streams.stream_daily_store_totals,
     "stream_series_new_day_totals": streams.stream_series_new_day_totals,
+    "feed_correction_bursts": streams.feed_correction_bursts,
+    "stream_cancelled_sales": streams.stream_cancelled_sales,
     # forecasting
     "seasonal_naive_forecast": forecast.seasonal_naive_forecast,
     "moving_average_forecast": forecast.moving_average_forecast,
@@ -114,4 +117,6 @@ JOBS: dict[str, Job] = {
     "quantile_demand_forecast": forecast.quantile_demand_forecast,
     "quantile_forecast_coverage": forecast.quantile_forecast_coverage,
     "hierarchy_reconciliation": forecast.hierarchy_reconciliation,
+    "monthly_sales_model": models.monthly_sales_model,
+    "new_item_forecast": models.new_item_forecast,
 }
