@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast.storage import stored
 
 _STEP = 1024
+_BINS = 1024
 _VECTOR = "id long, vector array<double>"
 _FOUND = "query_id long, vec_id long, score long"
 
@@ -35,6 +36,8 @@ def integer_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    if len(column) and np.ptp(np.diff(column.offsets)):
+        raise ValueError("all vectors must have the same length")
     return np.asarray(column.flatten()).reshape(len(column), -1)
 
 
@@ -81,6 +84,24 @@ def search_ring(ids, vectors, radii, query_id, query, to_pivot, longest, best, k
             reach = min(reach, np.sqrt(max(squares + 2 * found[-1][0], 0)) + 1e-3)
 
 
+def rings(counts: dict[tuple[int, int], int], most: int) -> list[tuple[int, int, int, int]]:
+    """Cut each pivot's vectors into rings of neighbouring distance bins with about ``most`` vectors.
+
+    ``counts`` holds the vectors of each (pivot, bin).  A ring is (pivot, first
+    bin, last bin, parts); only a single bin that is too large has several parts.
+    """
+    out: list[tuple[int, int, int, int]] = []
+    size = most
+    for (pivot, at), n in sorted(counts.items()):
+        if size + n > most or out[-1][0] != pivot:
+            out.append((pivot, at, at, -(-n // most)))
+            size = n
+        else:
+            out[-1] = (pivot, out[-1][1], at, 1)
+            size += n
+    return out
+
+
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 48, sample_rows: int = 5000,
                        shard_rows: int = 20_000) -> DataFrame:
     """For each query, the ``k`` vectors with the largest inner product, exactly.
@@ -89,8 +110,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, pivot
     see ``integer_vectors``).  Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; ties go to the smaller id, and vectors with the
     query's own id are no candidates.  The pivots are fitted on at most
-    ``sample_rows`` vectors; every vector is indexed.  A crowded pivot is cut
-    into shards of about ``shard_rows``, each searched by its own task.
+    ``sample_rows`` vectors; every vector is indexed.  Each pivot's vectors are
+    cut by distance into rings of about ``shard_rows``.  A query first searches
+    the ring it lies in, and then only those that could hold a better vector.
     """
     spark = vectors.sparkSession
     longest = vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))).first()[0]
@@ -108,24 +130,35 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, pivot
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.astype(np.int32)),
                                               pa.array(away[np.arange(len(near)), near])], ["id", "vector", "pivot", "radius"])
 
-    index = stored(vectors.mapInArrow(assign, f"{_VECTOR}, pivot int, radius double"))
-    shards = {r.pivot: -(-r["count"] // shard_rows) for r in index.groupBy("pivot").count().collect()}
-    per_pivot = F.element_at(F.create_map(*[F.lit(x) for kv in shards.items() for x in kv]), F.col("pivot"))
-    index = index.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), per_pivot))
-    by_shard = index.groupBy("pivot", "shard")
+    width = max(2 * np.sqrt(longest) / _BINS, 1e-9)
+    index = stored(vectors.mapInArrow(assign, f"{_VECTOR}, pivot int, radius double").withColumn(
+        "bin", F.floor(F.col("radius") / width).cast("int")))
+    cut = rings({(r.pivot, r.bin): r["count"] for r in index.groupBy("pivot", "bin").count().collect()}, shard_rows)
+    pivot, first_bin, last_bin, parts = np.array(cut, np.int64).T
+    inner, outer = first_bin * width, (last_bin + 1) * width
+    bins = [(int(p), int(b), i, int(n)) for i, (p, a, z, n) in enumerate(cut) for b in range(a, z + 1)]  # bounded by pivots and bins
+    index = index.join(F.broadcast(spark.createDataFrame(bins, "pivot int, bin int, ring int, parts int")), ["pivot", "bin"])
+    index = index.select("id", "vector", "radius", "ring", F.pmod(F.xxhash64("id", "vector"), F.col("parts")).alias("part"))
+    by_ring = index.groupBy("ring", "part")
 
     def route(first: bool):
-        """Send each query to the shards of its nearest pivot, or to those of all others."""
+        """Send each query to the ring that it lies in or next to, or to all others that can hold a better vector."""
         def send(batches):
-            for batch in batches:
-                q = _matrix(batch.column(1))
-                away = _distances(np.column_stack([q, np.zeros(len(q))]), centres)
-                near = np.array(sorted(shards))[away[:, sorted(shards)].argmin(1)]
-                to = [(i, p, s) for p, n in shards.items() for i in np.flatnonzero((near == p) == first) for s in range(n)]
-                i, p, s = np.array(to, np.int64).reshape(-1, 3).T
-                columns = [*(c.take(pa.array(i)) for c in batch.columns), pa.array(p.astype(np.int32)), pa.array(s),
-                           pa.array(away[i, p])]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "best", "pivot", "shard", "away"])
+            for whole in batches:
+                for batch in (whole.slice(at, 256) for at in range(0, len(whole), 256)):
+                    q = _matrix(batch.column(1))
+                    away = _distances(np.column_stack([q, np.zeros(len(q))]), centres)[:, pivot]
+                    gap = np.maximum(np.maximum(inner - away, away - outer), 0)
+                    home = np.lexsort((away, gap))[:, 0] if len(q) else np.zeros(0, int)
+                    at_home = np.arange(len(cut)) == home[:, None]
+                    best = np.asarray(batch.column(2).fill_null(-np.inf))
+                    reach = np.sqrt(np.maximum((q * q).sum(1) + longest - 2 * best, 0)) + 1e-3
+                    i, ring = np.nonzero(at_home if first else ~at_home & (gap <= reach[:, None]))
+                    copies = parts[ring]
+                    part = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+                    i, ring = np.repeat(i, copies), np.repeat(ring, copies)
+                    columns = [*(c.take(pa.array(i)) for c in batch.columns), pa.array(ring.astype(np.int32)), pa.array(part), pa.array(away[i, ring])]
+                    yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "best", "ring", "part", "away"])
         return send
 
     def search(_, candidates, asked):
@@ -141,8 +174,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, pivot
         return pa.table([pa.array(map(int, c), pa.int64()) for c in out], ["query_id", "vec_id", "score"])
 
     def ask(asked: DataFrame, first: bool) -> DataFrame:
-        sent = asked.mapInArrow(route(first), f"{_VECTOR}, best double, pivot int, shard long, away double")
-        return by_shard.cogroup(sent.groupBy("pivot", "shard")).applyInArrow(search, _FOUND)
+        sent = asked.mapInArrow(route(first), f"{_VECTOR}, best double, ring int, part long, away double")
+        return by_ring.cogroup(sent.groupBy("ring", "part")).applyInArrow(search, _FOUND)
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     near = stored(ask(queries.withColumn("best", F.lit(None).cast("double")), True))

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from shelfcast.llm.nearest import integer_vectors, top_inner_products
+from shelfcast.llm.nearest import integer_vectors, rings, top_inner_products
 
 
 def brute_force(rows, queries, k):
@@ -33,3 +33,14 @@ def test_few_and_no_vectors(spark):
     assert sorted(map(tuple, top_inner_products(vectors, vectors).collect())) == [(0, 1, 1, -32768), (1, 1, 0, -32768)]
     assert top_inner_products(vectors.where("false"), vectors).count() == 0
     assert top_inner_products(vectors, vectors.where("false")).count() == 0
+
+
+def test_rings_are_bounded_unless_one_bin_is_large():
+    counts = {(0, 1): 40, (0, 2): 50, (0, 3): 30, (1, 0): 10, (1, 7): 350, (1, 8): 5}
+    assert rings(counts, 100) == [(0, 1, 2, 1), (0, 3, 3, 1), (1, 0, 0, 1), (1, 7, 7, 4), (1, 8, 8, 1)]
+
+
+def test_vectors_of_different_lengths_are_refused(spark):
+    vectors = integer_vectors(spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0]), (2, [1.0, 2.0, 3.0])], "vec_id long, embedding array<double>"))
+    with pytest.raises(Exception, match="same length|inhomogeneous"):
+        top_inner_products(vectors.coalesce(1), vectors).count()
