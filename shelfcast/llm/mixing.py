@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 Path = tuple[str, ...]
 
-#: Equal ranges of an epoch's random order; only the range where a leaf's tokens end is sorted.
+#: Equal ranges of an epoch's random order; only hashes and sizes of the range where a leaf's tokens end are sorted.
 _RANGES = 4096
 _BROADCAST_LEAVES = 100_000
 
@@ -89,18 +89,29 @@ def mix(docs: DataFrame, levels: Sequence[str | Column], weights: Mapping[Path,
     ordered = lambda some: some.withColumn("order", F.xxhash64(F.lit(seed), "full", "identity")).withColumn(
         "range", F.pmod("order", F.lit(_RANGES)))
 
-    # One row per leaf says in which range of the order its tokens end, so the documents need no shuffle.
-    before = Window.partitionBy("leaf").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ends = ordered(planned.join(table(plan, leaf), "leaf")).where("rest > 0")
-    ends = ends.groupBy("leaf", "range", "rest").agg(F.sum("size").alias("size"))
-    ends = ends.withColumn("open", F.col("rest") - F.coalesce(F.sum("size").over(before), F.lit(0)))
-    last = {tuple(r.leaf): (r.range, r.open) for r in ends.where("open > 0 and open <= size").collect()}
-    plan = [(path, full, *last.get(tuple(path), (None, None))) for path, full, _ in plan]
-    rows = ordered(rows.join(table(plan, "leaf array<string>, full int, last long, open long"), "leaf"))
+    # Sums per range, then per document of the last range, say after which document of the order the
+    # tokens of a leaf end.  These are one row per leaf, so the documents themselves need no shuffle.
+    def end(sizes: DataFrame, *by: str) -> DataFrame:
+        """The row of each leaf in which its ``open`` tokens end; ``open`` becomes what they take of that row."""
+        before = Window.partitionBy("leaf").orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        left = F.col("open") - F.coalesce(F.sum("size").over(before), F.lit(0))
+        return sizes.withColumn("open", left).where("open > 0 and open <= size")
 
-    whole = rows.where("last is null or range <> last").withColumn("more", F.coalesce(F.col("range") < F.col("last"), F.lit(False)))
-    within = Window.partitionBy("leaf").orderBy("order", "identity").rowsBetween(Window.unboundedPreceding, -1)
-    cut = rows.where("range = last").withColumn("more", F.coalesce(F.sum("size").over(within), F.lit(0)) < F.col("open"))
+    ranges = ordered(planned.join(table(plan, leaf), "leaf")).where("rest > 0").groupBy("leaf", "range", "rest").agg(F.sum("size").alias("size"))
+    last = {tuple(r.leaf): (r.range, r.open) for r in end(ranges.withColumnRenamed("rest", "open"), "range").collect()}
+    plan = [(path, full, *last.get(tuple(path), (None, None))) for path, full, _ in plan]
+    near = ordered(planned.join(table(plan, "leaf array<string>, full int, last long, open long"), "leaf")).where("range = last")
+    near = near.groupBy("leaf", "order", "identity", "open").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("equal"))
+    final = {tuple(r.leaf): (r.order, r.identity, -(-r.open * r.equal // r.size)) for r in end(near, "order", "identity").collect()}
+    plan = [(path, full, at, *final.get(tuple(path), (None, None, None))) for path, full, at, _ in plan]
+    rows = ordered(rows.join(table(plan, "leaf array<string>, full int, last long, final long, final_identity long, wanted long"), "leaf"))
+
+    place = F.struct(F.col("range"), F.col("order"), F.col("identity"))
+    final_place = F.struct(F.col("last"), F.col("final"), F.col("final_identity"))
+    at_end = F.col("last").isNotNull() & (place == final_place)
+    whole = rows.where(~at_end).withColumn("more", F.col("last").isNotNull() & (place < final_place))
+    equal = Window.partitionBy("leaf").orderBy("identity")  # the final document, and rows equal to it in every column
+    cut = rows.where(at_end).withColumn("more", F.row_number().over(equal) <= F.col("wanted"))
     copies = F.col("full") + F.col("more").cast("int")
     chosen = whole.unionByName(cut).where(copies > 0)
     return chosen.select("row.*", F.explode(F.sequence(F.lit(0), copies - 1)).alias("epoch"))
