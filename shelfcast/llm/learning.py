@@ -31,13 +31,19 @@ def summed(parts: DataFrame, length: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(r.total) for r in rows]) if rows else np.zeros(length)
 
 
-def minimum(measure, x: np.ndarray, rounds: int = 50, memory: int = 8, tolerance: float = 1e-3) -> np.ndarray:
-    """Where a smooth function is least, by L-BFGS; ``measure(x)`` returns its value and gradient.
+def few_tasks(stored_rows: DataFrame, most: int = 64) -> DataFrame:
+    """Stored rows in a bounded number of tasks, for jobs in which every task returns a whole vector of sums."""
+    return stored_rows.coalesce(min(most, stored_rows.sparkSession.sparkContext.defaultParallelism))
 
-    Ends when a round lowers the value by less than ``tolerance`` of it.
+
+def minimum(measure, x: np.ndarray, memory: int = 8, tolerance: float = 1e-3) -> np.ndarray:
+    """Where a smooth convex function is least, by L-BFGS; ``measure(x)`` returns its value and gradient.
+
+    Ends when a round lowers the value by less than ``tolerance`` of it.  Raises
+    ``ArithmeticError`` if not even a tiny step down the slope lowers the value.
     """
     (value, slope), steps = measure(x), []
-    for _ in range(rounds):
+    while True:
         way, shares = slope.copy(), []
         for s, y in reversed(steps):
             shares.append(s @ way / (s @ y))
@@ -46,19 +52,21 @@ def minimum(measure, x: np.ndarray, rounds: int = 50, memory: int = 8, tolerance
         for (s, y), share in zip(steps, reversed(shares)):
             way += s * (share - y @ way / (s @ y))
         size, (now, after) = 1.0, measure(x - way)
-        while now > value - 1e-4 * size * (way @ slope):
+        while not now <= value - 1e-4 * size * (way @ slope) and size > 1e-6:
             size /= 4
-            if size < 1e-6:
-                return x
             now, after = measure(x - size * way)
+        if not now <= value:
+            if not steps:
+                raise ArithmeticError("the fit does not converge: the function may not be smooth, or its slope is wrong")
+            steps = []  # start again straight down the slope
+            continue
         s, y = -size * way, after - slope
         if s @ y > 0:
             steps = [*steps, (s, y)][-memory:]
         done = value - now < tolerance * value
         x, value, slope = x + s, now, after
         if done:
-            break
-    return x
+            return x
 
 
 def fold(doc_id: Column, folds: int = 5) -> Column:

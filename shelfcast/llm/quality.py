@@ -105,7 +105,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality", doc_id:
     calibrate = F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(4)) == 0
     rows = labelled.where(F.col(label).isNotNull()).select(text, F.col(label).cast("double").alias("y"),
                                                            calibrate.alias("calibrate"))
-    rows = stored(rows.mapInArrow(measure, "x array<double>, y double, calibrate boolean"))
+    rows = learning.few_tasks(stored(rows.mapInArrow(measure, "x array<double>, y double, calibrate boolean")))
 
     def moments(batches):
         total = np.zeros(2 * N_STATISTICS + 1)

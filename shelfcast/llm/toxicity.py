@@ -76,9 +76,13 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sizes: tu
                 of = toxic[part.rows][doc]
                 total[0, :-1] += np.bincount(bucket[~of], minlength=buckets)
                 total[1, :-1] += np.bincount(bucket[of], minlength=buckets)
-        yield learning.blocks(total.ravel())
+        seen = np.flatnonzero(total.any(0))  # a task sends only what its labelled texts hold
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (seen, *total[:, seen].astype(np.int64))], ["bucket", "clean", "toxic"])
 
-    counts = learning.summed(rows.mapInArrow(count, learning.BLOCK), 2 * buckets + 2).reshape(2, -1)
+    found = rows.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    counts = np.zeros((2, buckets + 1))
+    counts[:, np.asarray(found["bucket"])] = np.asarray(found["clean"]), np.asarray(found["toxic"])
     (clean, toxic), n = counts[:, :-1] + 1, counts[:, -1]
     if not n.all():
         return ToxicityModel(sizes, np.zeros(buckets), 50.0 if n[1] else -50.0)
@@ -98,8 +102,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sizes: tu
                     [pa.array([toxic.tobytes()], pa.binary()), pa.array([len(steps)], pa.int64()),
                      pa.array([pa.compress(steps.tobytes(), "zstd", asbytes=True)], pa.binary())], ["toxic", "n", "steps"])
 
-    points = stored(rows.mapInArrow(measure, "toxic binary, n long, steps binary"))
-    points = points.coalesce(points.sparkSession.sparkContext.defaultParallelism)  # each task returns a whole gradient
+    points = learning.few_tasks(stored(rows.mapInArrow(measure, "toxic binary, n long, steps binary")))
 
     def loss(x):
         weights, bias = x[:-1] * ratio, x[-1]

@@ -91,3 +91,16 @@ def test_statistics_do_not_depend_on_neighbours():
     together = quality.statistics(pa.array(texts))
     alone = np.concatenate([quality.statistics(pa.array([t])) for t in texts])
     assert np.allclose(together, alone)
+
+
+def test_sums_do_not_follow_the_number_of_input_parts(spark):
+    rows = spark.range(0, 1000, 1, 300)
+    assert learning.few_tasks(rows, 3).rdd.getNumPartitions() == 3
+
+
+def test_fit_ends_by_its_tolerance_or_fails():
+    scale = np.geomspace(1, 1e5, 40)
+    found = learning.minimum(lambda x: (1 + (scale * (x - 1) ** 2).sum(), 2 * scale * (x - 1)), np.zeros(40), tolerance=1e-12)
+    assert np.allclose(found, 1, atol=1e-3)
+    with pytest.raises(ArithmeticError):
+        learning.minimum(lambda x: (float((x * x).sum()), -2 * x), np.ones(3))
