@@ -108,10 +108,6 @@ def price_change_features(spark: SparkSession, directory: str) -> DataFrame:
         F.size(F.collect_set("price").over(whole)).cast("bigint").alias("n_prices"))
 
 
-PRICE_CHECKS = ("rows", "null_price", "zero_price", "negative_price", "repeated_row",
-                "conflicting_key", "unknown_week", "missing_week")
-
-
 def price_quality_report(spark: SparkSession, directory: str) -> DataFrame:
     """Defect counts of the weekly price list, one row per check.
 
@@ -133,19 +129,16 @@ def price_quality_report(spark: SparkSession, directory: str) -> DataFrame:
     def check(name: str, df: DataFrame, n) -> DataFrame:
         return df.agg(F.lit(name).alias("check"), F.coalesce(n, F.lit(0)).cast("bigint").alias("n"))
 
-    per_row = [
-        check("rows", prices, F.count(F.lit(1))),
-        check("null_price", prices, F.count(F.when(p.isNull(), 1))),
-        check("zero_price", prices, F.count(F.when(p == 0, 1))),
-        check("negative_price", prices, F.count(F.when(p < 0, 1))),
-    ]
+    known = bounded_broadcast(weeks.withColumn("_known", F.lit(True)))
+    counted = {"rows": F.lit(1), "null_price": F.when(p.isNull(), 1), "zero_price": F.when(p == 0, 1),
+               "negative_price": F.when(p < 0, 1), "unknown_week": F.when(F.col("_known").isNull(), 1)}
+    per_row = prices.join(known, "wm_yr_wk", "left").agg(*[F.count(c).alias(name) for name, c in counted.items()]).select(
+        F.inline(F.array(*[F.struct(F.lit(name).alias("check"), F.col(name).alias("n")) for name in counted])))
     copies = by_series.groupBy(*prices.columns).agg(F.count(F.lit(1)).alias("_c"))
     repeated = check("repeated_row", copies, F.sum(F.col("_c") - 1))
     keys = copies.groupBy(*SERIES, "wm_yr_wk").agg(
         F.sum("_c").alias("_n"), F.countDistinct("sell_price").alias("_k"))
     conflicting = check("conflicting_key", keys, F.sum(F.when(F.col("_k") >= 2, F.col("_n"))))
-    unknown = check("unknown_week", prices.join(bounded_broadcast(weeks), "wm_yr_wk", "left_anti"),
-                    F.count(F.lit(1)))
     pair_weeks = by_series.select(*SERIES, "wm_yr_wk", p).join(numbered, "wm_yr_wk", "inner")
     span = pair_weeks.groupBy(*SERIES).agg(
         F.min(F.when(p.isNotNull(), F.col("_wn"))).alias("_lo"),
@@ -156,10 +149,7 @@ def price_quality_report(spark: SparkSession, directory: str) -> DataFrame:
     gaps = span.where(F.col("_hi") > F.col("_lo")).join(present, list(SERIES), "left")
     missing = check("missing_week", gaps,
                     F.sum(F.col("_hi") - F.col("_lo") - 1 - F.coalesce(F.col("_present"), F.lit(0))))
-    out = per_row[0]
-    for part in per_row[1:] + [repeated, conflicting, unknown, missing]:
-        out = out.unionByName(part)
-    return out
+    return per_row.unionByName(repeated).unionByName(conflicting).unionByName(missing)
 
 
 def unpriced_series(spark: SparkSession, directory: str) -> DataFrame:

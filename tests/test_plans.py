@@ -45,6 +45,13 @@ def test_hierarchy_single_aggregation(spark, sf0001):
     assert "Expand" in plan
 
 
+def test_price_report_reads_all_row_checks_from_one_scan(spark, sf0001):
+    from shelfcast.plans import prices
+    plan = _plan(prices.price_quality_report(spark, sf0001))
+    # The other five feed the same shuffle by series, which runs once.
+    assert plan.count("sell_prices.parquet") == 6
+
+
 def test_csv_inputs_scanned_once_each(spark, sf0001, tmp_path):
     from shelfcast.sources.tables import load_csv_tables
     from shelfcast.sources.text import write_csv
