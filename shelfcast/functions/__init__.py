@@ -3,7 +3,6 @@
 from shelfcast.functions.columns import (
     STORE_LABELS,
     cat_of_dept,
-    clamp_zero,
     dept_of_item,
     is_event_day,
     item_of_id,
@@ -15,6 +14,6 @@ from shelfcast.functions.columns import (
 )
 
 __all__ = [
-    "STORE_LABELS", "cat_of_dept", "clamp_zero", "dept_of_item", "is_event_day", "item_of_id",
+    "STORE_LABELS", "cat_of_dept", "dept_of_item", "is_event_day", "item_of_id",
     "normalize_label", "state_of_store", "store_of_id", "utc_date", "hours_between",
 ]

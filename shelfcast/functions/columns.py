@@ -53,13 +53,6 @@ def state_of_store(store_col: str | Column = "store_id") -> Column:
     return F.substring_index(_c(store_col), "_", 1)
 
 
-def clamp_zero(c: str | Column, dtype=None) -> Column:
-    """Negative and NULL become 0; NaN stays NaN; the zero has the column's type."""
-    col = _c(c)
-    zero = F.lit(0) if dtype is None else F.lit(0).cast(dtype)
-    return F.when(col.isNull() | (col < zero), zero).otherwise(col)
-
-
 def is_event_day(e1: str | Column = "event_name_1", e2: str | Column = "event_name_2") -> Column:
     return _c(e1).isNotNull() | _c(e2).isNotNull()
 

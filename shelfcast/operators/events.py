@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import store_of_id
 from shelfcast.operators.relational import bounded_broadcast
 
-# Reject reasons in the order they are tested.
-REASONS = ("bad_op", "bad_day", "bad_store", "null_sales", "negative_sales")
 WINNER_ORDER = ("event_ts", "ingest_ts", "event_id")
 
 
@@ -52,8 +50,8 @@ def winner_struct() -> Column:
 def winning_events(valid: DataFrame) -> DataFrame:
     """Per (id, day): the winning event's fields and the number of distinct valid events.
 
-    The maximum of an ordered struct is an ordinary aggregate, combined
-    partially per task, so a pair with many corrections never needs a sort.
+    The maximum of an ordered struct is combined partially in each task, so a
+    pair with many corrections sends few rows.
     Repeated copies of an event do not change the winner or the count.
     """
     agg = valid.groupBy("id", "day").agg(F.max(winner_struct()).alias("_w"),

@@ -62,8 +62,3 @@ def first_rows(df: DataFrame, order: Sequence[str | Column], n: int = 5) -> Data
     """The first ``n`` rows in ascending ``order``, NULLs first (a top-k, not a full sort)."""
     cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
     return df.orderBy(*cols).limit(n)
-
-
-def select_as(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Project to ``columns`` in that order."""
-    return df.select(*[F.col(c) for c in columns])

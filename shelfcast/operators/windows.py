@@ -31,29 +31,3 @@ def add_lags(df: DataFrame, column: str, keys: Sequence[str], order: Sequence[st
         k = int(k)
         cols[f"{prefix}{k}"] = F.lag(F.col(column), k).over(w) if k else F.col(column)
     return df.withColumns(cols)
-
-
-def trailing_day_stats(df: DataFrame, column: str, keys: Sequence[str], date: str,
-                       spans: Sequence[int], start_offset: int = 0,
-                       stats: Sequence[str] = ("mean",)) -> DataFrame:
-    """Trailing statistics over calendar-day ranges.
-
-    For each span n, the window covers dates from ``date - n + 1 - start_offset``
-    to ``date - start_offset``; missing days simply contribute nothing.
-    ``stats`` may hold ``mean``, ``std`` (sample) and ``count``.
-    """
-    day = F.unix_date(F.col(date))
-    cols = {}
-    for n in spans:
-        w = (Window.partitionBy(*keys).orderBy(day)
-             .rangeBetween(-(n - 1) - start_offset, -start_offset))
-        for s in stats:
-            if s == "mean":
-                cols[f"mean_{n}"] = F.avg(column).over(w)
-            elif s == "std":
-                cols[f"std_{n}"] = F.stddev_samp(column).over(w)
-            elif s == "count":
-                cols[f"count_{n}"] = F.count(column).over(w)
-            else:
-                raise ValueError(f"unknown statistic {s}")
-    return df.withColumns(cols)
