@@ -122,6 +122,16 @@ def test_trie_finds_every_link():
     assert groups(similar_pairs(sets[:60], sets[60:], 85)) == groups(across)
 
 
+def test_long_patterned_words_differ(spark):
+    """Two words made up for the test: a pattern of 4096 letters, and the same with its letters swapped."""
+    word = "a"
+    for _ in range(12):
+        word += word.translate(str.maketrans("ab", "ba"))
+    rows = [(1, f"one two {word}"), (2, f"one two {word.translate(str.maketrans('ab', 'ba'))}"), (3, f"One TWO {word.upper()}")]
+    got = group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), ngram=3, percent=90)
+    assert sorted(tuple(r) for r in got.select("doc_id", "n_shingles", "component_id").collect()) == [(1, 1, 1), (2, 1, 2), (3, 1, 1)]
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 90), (95, 100), (7, 7), (None, 3)]
     got = {r.node: r.component for r in connected(spark.createDataFrame(chain, "a long, b long")).collect()}
