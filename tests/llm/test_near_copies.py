@@ -132,6 +132,18 @@ def test_long_patterned_words_differ(spark):
     assert sorted(tuple(r) for r in got.select("doc_id", "n_shingles", "component_id").collect()) == [(1, 1, 1), (2, 1, 2), (3, 1, 1)]
 
 
+def test_small_families_take_few_jobs(spark):
+    rows = [(i, " ".join(f"w{i // 2}x{j}" for j in range(40 + i % 2))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.sparkContext.setJobGroup("grouping", "near copies")
+    try:
+        out = group_near_copies(docs)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("grouping")) <= 45
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.doc_id: r.component_id for r in out.collect()} == {i: i - i % 2 for i in range(40)}
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 90), (95, 100), (7, 7), (None, 3)]
     got = {r.node: r.component for r in connected(spark.createDataFrame(chain, "a long, b long")).collect()}
