@@ -144,6 +144,17 @@ def test_small_families_take_few_jobs(spark):
     assert {r.doc_id: r.component_id for r in out.collect()} == {i: i - i % 2 for i in range(40)}
 
 
+def test_whole_rows_move_once(spark, capsys):
+    rows = [(i, " ".join(f"w{i // 2}x{j}" for j in range(40 + i % 2))) for i in range(40)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum("Exchange\n" in step and "row#" in step for step in steps) == 1
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 90), (95, 100), (7, 7), (None, 3)]
     got = {r.node: r.component for r in connected(spark.createDataFrame(chain, "a long, b long")).collect()}
