@@ -1,7 +1,11 @@
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfcast.llm import hashing, suffix_dedup
 from shelfcast.llm.suffix_dedup import merge, remove_repeated_strings
 from tests.llm.test_substring_dedup import sample_rows
 
@@ -54,3 +58,19 @@ def test_loser_tree_merges_with_common_prefixes():
         merged = [next(heads[run]) for run in order]
         assert merged == sorted(x for r in runs for x in r)
         assert prefixes[1:] == [prefix(a, b) for a, b in zip(merged, merged[1:])]
+
+
+def test_merging_a_range_needs_memory_for_its_suffixes_only():
+    class Everything:
+        def has(self, strings):
+            return np.ones(len(strings), bool)
+
+    window, rng = 100, np.random.default_rng(5)
+    texts = pa.array([bytes(rng.integers(97, 123, 5000, np.uint8)) for _ in range(100)], pa.large_binary())
+    sent = suffix_dedup._runs(0, hashing.slices(texts), np.arange(100), Everything(), window, np.zeros(0, np.uint64))
+    suffixes = len(sent["lengths"][0].as_py()) // 4
+    tracemalloc.start()
+    suffix_dedup._merger(window)(sent)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * window * suffixes
