@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import STORE_LABELS, normalize_label, store_of_id
 from shelfcast.operators.cleaning import normalize_store_labels as _normalize_labels
-from shelfcast.operators.relational import bounded_broadcast
+from shelfcast.operators.relational import bounded_broadcast, spread_by
 from shelfcast.sources.tables import SALES_SCHEMA, read_calendar, read_prices, read_sales, read_wide_sales
 from shelfcast.storage import table_path
 
@@ -25,8 +25,12 @@ class LoadRejected(RuntimeError):
 
 
 def dedupe_sales_rows(spark: SparkSession, directory: str) -> DataFrame:
-    """The distinct daily sales rows; NULLs compare equal and text is compared exactly."""
-    return read_sales(spark, directory).dropDuplicates()
+    """The distinct daily sales rows; NULLs compare equal and text is compared exactly.
+
+    Few rows repeat, so combining them before the shuffle would only fill memory.
+    """
+    sales = read_sales(spark, directory)
+    return spread_by(sales, SALES_COLUMNS, sales.count()).dropDuplicates()
 
 
 def sales_key_conflicts(spark: SparkSession, directory: str) -> DataFrame:
