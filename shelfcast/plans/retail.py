@@ -30,6 +30,7 @@ from shelfcast.operators.relational import (
     bounded_broadcast,
     drop_columns,
     first_rows,
+    nested_rows,
     rename_columns,
     where_equals,
 )
@@ -70,20 +71,34 @@ def join_calendar(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     return sales.join(cal, "day", "left").select(*cols)
 
 
-def join_prices(daily: DataFrame, prices: DataFrame) -> DataFrame:
-    """Left-join weekly prices on (store_id, item_id, wm_yr_wk); unpriced rows get NULL.
+def _with_price_lists(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add ``_prices``, the whole price list of each row's store and item by week (NULL if none).
 
-    The price list grows with the number of series, so it is never forced
-    into a broadcast; Spark shuffles both sides on the three keys (or
-    broadcasts at run time if adaptive execution finds the side small).
+    The price list grows with the number of series, so it is never broadcast.
+    Both sides are shuffled by store and item: rows of a series stay together,
+    which compresses well, and the lists are hashed, so the rows need no sort.
     """
-    cols = list(daily.columns) + [c for c in prices.columns if c not in PRICE_KEYS]
-    return daily.join(prices, list(PRICE_KEYS), "left").select(*cols)
+    lists = nested_rows(prices, PRICE_KEYS[:2], PRICE_KEYS[2], "_prices")
+    return rows.join(lists.hint("shuffle_hash"), list(PRICE_KEYS[:2]), "left").select(*rows.columns, "_prices")
+
+
+def _pick_week(rows: DataFrame) -> DataFrame:
+    """Replace ``_prices`` by the columns of its rows for the week; k rows yield k copies, none yields NULLs."""
+    kept = [c for c in rows.columns if c != "_prices"]
+    return rows.select(*kept, F.inline_outer(F.try_element_at("_prices", F.col(PRICE_KEYS[2]))))
+
+
+def join_prices(daily: DataFrame, prices: DataFrame) -> DataFrame:
+    """Left-join weekly prices on (store_id, item_id, wm_yr_wk); unpriced rows get NULL."""
+    return _pick_week(_with_price_lists(daily, prices))
 
 
 def enrich_sales(sales: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
-    """The wide daily table: calendar first (it supplies the week key), then prices."""
-    return join_prices(join_calendar(sales, calendar), prices)
+    """The wide daily table: each sales row with its calendar attributes and its week's price.
+
+    The calendar is attached after the shuffle, so its columns are never moved.
+    """
+    return _pick_week(join_calendar(_with_price_lists(sales, prices), calendar))
 
 
 def monthly_rollup(daily: DataFrame, keys: Sequence[str] = ROLLUP_KEYS,
