@@ -305,8 +305,9 @@ def attach_group_stat_job(spark: SparkSession, directory: str) -> DataFrame:
     calendar, sales, prices = load_tables(spark, directory)
     daily = enrich_sales(sales, calendar, prices)
     stats = group_mean(daily, ["id"], "sell_price", "mean_price")
-    return attach_group_stat(daily, stats, ["id"]).select("id", *[c for c in daily.columns if c != "id"],
-                                                          "mean_price")
+    # The mean goes onto the narrow sales rows, before they get their other columns.
+    with_mean = attach_group_stat(sales, stats, ["id"])
+    return enrich_sales(with_mean, calendar, prices).select("id", *[c for c in daily.columns if c != "id"], "mean_price")
 
 
 def store_monthly_pipeline_job(spark: SparkSession, directory: str, store: str = "WI_1") -> DataFrame:

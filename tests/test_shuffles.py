@@ -16,3 +16,10 @@ def shuffles(df):
 def test_daily_rows_are_enriched_with_their_series_together(spark, sf0001):
     calendar, sales, price_list = load_tables(spark, sf0001)
     assert set(map(tuple, shuffles(retail.enrich_sales(sales, calendar, price_list)))) == {("store_id", "item_id")}
+
+
+def test_mean_prices_are_attached_before_the_calendar(spark, sf0001):
+    plan = retail.attach_group_stat_job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("event_name_1") < plan.index("Join Inner") < plan.rindex("Join LeftOuter")
+    assert ["id"] in shuffles(retail.attach_group_stat_job(spark, sf0001))
+    assert "event_name_1" not in plan[plan.index("Join Inner"):].split("Relation")[0]
