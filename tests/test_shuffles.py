@@ -23,3 +23,8 @@ def test_mean_prices_are_attached_before_the_calendar(spark, sf0001):
     assert plan.index("event_name_1") < plan.index("Join Inner") < plan.rindex("Join LeftOuter")
     assert ["id"] in shuffles(retail.attach_group_stat_job(spark, sf0001))
     assert "event_name_1" not in plan[plan.index("Join Inner"):].split("Relation")[0]
+
+
+def test_prices_come_to_daily_values_where_they_are(spark, sf0001):
+    assert ["store_id", "item_id", "wm_yr_wk"] not in shuffles(analytics.revenue_by_store_month(spark, sf0001))
+    assert ["id", "day"] not in shuffles(analytics.revenue_by_store_month(spark, sf0001))
