@@ -28,3 +28,8 @@ def test_mean_prices_are_attached_before_the_calendar(spark, sf0001):
 def test_prices_come_to_daily_values_where_they_are(spark, sf0001):
     assert ["store_id", "item_id", "wm_yr_wk"] not in shuffles(analytics.revenue_by_store_month(spark, sf0001))
     assert ["id", "day"] not in shuffles(analytics.revenue_by_store_month(spark, sf0001))
+
+
+def test_series_totals_are_summed_where_their_item_is(spark, sf0001):
+    keys = shuffles(analytics.hierarchy_rollup(spark, sf0001))
+    assert ["item_id"] in keys and not any("id" in k for k in keys)
