@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import is_event_day
-from shelfcast.operators.daily import daily_values, latest_value_date, recorded_dates, weekly_prices
+from shelfcast.operators.daily import daily_values, latest_value_date, recorded_dates, weekly_prices, with_weekly_price
 from shelfcast.plans.analytics import state_snap_flag
 from shelfcast.sources.tables import read_calendar, read_prices, read_sales
 from shelfcast.storage import table_path
@@ -189,8 +189,7 @@ def feature_matrix(values: DataFrame, prices: DataFrame) -> DataFrame:
         "wday", "month",
         is_event_day().cast("int").alias("is_event"),
         state_snap_flag().alias("snap"))
-    j = f.join(weekly_prices(prices), ["store_id", "item_id", "wm_yr_wk"], "left")
-    return j.select(*TRAINING_COLUMNS, "store_id")
+    return with_weekly_price(f, prices).select(*TRAINING_COLUMNS, "store_id")
 
 
 def training_feature_matrix(spark: SparkSession, directory: str, output: str | None = None) -> DataFrame:

@@ -33,3 +33,9 @@ def test_prices_come_to_daily_values_where_they_are(spark, sf0001):
 def test_series_totals_are_summed_where_their_item_is(spark, sf0001):
     keys = shuffles(analytics.hierarchy_rollup(spark, sf0001))
     assert ["item_id"] in keys and not any("id" in k for k in keys)
+
+
+def test_training_features_move_values_once_before_the_write(spark, sf0001):
+    calendar, sales, price_list = load_tables(spark, sf0001)
+    keys = shuffles(series.feature_matrix(series._values(spark, sf0001), price_list))
+    assert set(map(tuple, keys)) == {("id",)}
