@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import dept_of_item
 from shelfcast.operators.daily import daily_values, weekly_prices
-from shelfcast.operators.relational import bounded_broadcast
+from shelfcast.operators.relational import bounded_broadcast, spread_by
 from shelfcast.plans.quality import calendar_events
 from shelfcast.sources.tables import read_calendar, read_prices, read_sales
 from shelfcast.storage import table_path
@@ -156,9 +156,10 @@ def unpriced_series(spark: SparkSession, directory: str) -> DataFrame:
     """(store, item) pairs with sales but no price row in any week."""
     sales = read_sales(spark, directory)
     priced = read_prices(spark, directory).select(*SERIES).distinct()
-    pairs = sales.groupBy(*SERIES).agg(F.countDistinct("day").alias("n_days"),
-                                       F.sum("sales").alias("units"))
-    return pairs.join(priced, list(SERIES), "left_anti")
+    # Partitioned by series once, for the join, the distinct days and the sums.
+    rows = spread_by(sales.select(*SERIES, "day", "sales"), SERIES, sales.count())
+    return rows.join(priced.hint("shuffle_hash"), list(SERIES), "left_anti").groupBy(*SERIES).agg(
+        F.countDistinct("day").alias("n_days"), F.sum("sales").alias("units"))
 
 
 def promo_uplift(spark: SparkSession, directory: str, cut: float = 0.9) -> DataFrame:

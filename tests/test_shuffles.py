@@ -39,3 +39,9 @@ def test_training_features_move_values_once_before_the_write(spark, sf0001):
     calendar, sales, price_list = load_tables(spark, sf0001)
     keys = shuffles(series.feature_matrix(series._values(spark, sf0001), price_list))
     assert set(map(tuple, keys)) == {("id",)}
+
+
+def test_tasks_that_count_unpriced_days_follow_the_number_of_rows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 1000)
+    rows = load_tables(spark, sf0001)[1].count()
+    assert prices.unpriced_series(spark, sf0001).rdd.getNumPartitions() == -(-rows // 1000)
