@@ -122,10 +122,10 @@ def quarantine_bad_sales(spark: SparkSession, directory: str, output: str | None
     to the quarantine table; return every row once with its reason."""
     tagged = sales_reject_reason(read_sales(spark, directory), read_calendar(spark, directory))
     out = output or table_path(spark, "quarantine_bad_sales", directory)
-    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    # One pass writes both tables: <out>/status=accepted is the clean daily
-    # table and <out>/status=quarantined the quarantine table.
-    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
+    # <out>/status=accepted is the clean daily table and <out>/status=quarantined
+    # the quarantine table.  Writing both in one pass would sort all rows first.
+    for status, rows in (("accepted", F.col("reason").isNull()), ("quarantined", F.col("reason").isNotNull())):
+        tagged.where(rows).write.mode("overwrite").parquet(f"{out}/status={status}")
     return spark.read.parquet(out).select(*SALES_COLUMNS, "reason")
 
 

@@ -45,3 +45,11 @@ def test_tasks_that_count_unpriced_days_follow_the_number_of_rows(spark, sf0001,
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 1000)
     rows = load_tables(spark, sf0001)[1].count()
     assert prices.unpriced_series(spark, sf0001).rdd.getNumPartitions() == -(-rows // 1000)
+
+
+def test_quarantine_writes_rows_without_sorting_them(spark, sf0001, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+    by = []
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *columns: by.append(columns) or self)
+    out = quality.quarantine_bad_sales(spark, sf0001, output=str(tmp_path / "out"))
+    assert not by and out.count() == load_tables(spark, sf0001)[1].count()
