@@ -65,10 +65,11 @@ def sales_quality_report(spark: SparkSession, directory: str,
     """
     sales = read_sales(spark, directory)
     days = _calendar_days(read_calendar(spark, directory))
-    price_keys = read_prices(spark, directory).select("store_id", "item_id", "wm_yr_wk").distinct() \
-        .withColumn("_priced", F.lit(True))
-    flagged = (sales.join(days.withColumn("_known", F.lit(True)), "day", "left")
-               .join(price_keys, ["store_id", "item_id", "wm_yr_wk"], "left"))
+    # The weeks of a store's item travel as one row, so sales need no sort by week.
+    priced = read_prices(spark, directory).groupBy("store_id", "item_id").agg(F.collect_set("wm_yr_wk").alias("_weeks"))
+    flagged = (sales.select("id", "day", "sales", "store_id", "item_id").join(priced.hint("shuffle_hash"), ["store_id", "item_id"], "left")
+               .join(days.withColumn("_known", F.lit(True)), "day", "left")
+               .withColumn("_priced", F.when(F.array_contains("_weeks", F.col("wm_yr_wk")), True)))
     s = F.col("sales")
     counts = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -78,10 +79,11 @@ def sales_quality_report(spark: SparkSession, directory: str,
         F.count(F.when(F.col("_known").isNull(), 1)).alias("unknown_day"),
         F.count(F.when(_bad_store(), 1)).alias("bad_store_label"),
         F.count(F.when(F.col("_priced").isNull(), 1)).alias("no_price"))
-    # Both groupings combine inside each task first, so the many rows without an
-    # id never meet in one.
-    copies = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
-    keys = copies.groupBy("id", "day").agg(
+    # Both groupings share one shuffle by series; the many rows without an id are
+    # dealt by day, so they never meet in one task.
+    dealt = spread_by(sales.withColumn("_series", F.coalesce("id", "day")), ["_series"], sales.count())
+    copies = dealt.groupBy("_series", *SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    keys = copies.groupBy("_series", "id", "day").agg(
         F.sum("_c").alias("_n"), F.sum(F.col("_c") - 1).alias("_again"),
         (F.col("id").isNotNull() & (F.min("sales") < F.max("sales"))).alias("_differ"))
     grouped = keys.agg(

@@ -53,3 +53,7 @@ def test_quarantine_writes_rows_without_sorting_them(spark, sf0001, tmp_path, mo
     monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *columns: by.append(columns) or self)
     out = quality.quarantine_bad_sales(spark, sf0001, output=str(tmp_path / "out"))
     assert not by and out.count() == load_tables(spark, sf0001)[1].count()
+
+
+def test_quality_report_shuffles_no_rows_by_week_or_day(spark, sf0001):
+    assert not any({"wm_yr_wk", "day"} & set(keys) for keys in shuffles(quality.sales_quality_report(spark, sf0001)))
