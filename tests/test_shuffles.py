@@ -57,3 +57,10 @@ def test_quarantine_writes_rows_without_sorting_them(spark, sf0001, tmp_path, mo
 
 def test_quality_report_shuffles_no_rows_by_week_or_day(spark, sf0001):
     assert not any({"wm_yr_wk", "day"} & set(keys) for keys in shuffles(quality.sales_quality_report(spark, sf0001)))
+
+
+def test_merged_days_are_shuffled_once(spark, sf0001):
+    _, sales, _ = load_tables(spark, sf0001)
+    merged = feed.merge_history(sales.where("id is not null"), feed._winners(spark, sf0001), 1000, by_day=True)
+    # The winning events are found by series and day; all rows then move once.
+    assert [keys for keys in shuffles(merged) if keys[:2] != ["id", "day"]] == [["day", "_part"]]
