@@ -64,3 +64,7 @@ def test_merged_days_are_shuffled_once(spark, sf0001):
     merged = feed.merge_history(sales.where("id is not null"), feed._winners(spark, sf0001), 1000, by_day=True)
     # The winning events are found by series and day; all rows then move once.
     assert [keys for keys in shuffles(merged) if keys[:2] != ["id", "day"]] == [["day", "_part"]]
+
+
+def test_correction_impact_shuffles_history_by_series(spark, sf0001):
+    assert not any("item_id" in keys for keys in shuffles(feed.feed_correction_impact(spark, sf0001)))
