@@ -68,3 +68,8 @@ def test_merged_days_are_shuffled_once(spark, sf0001):
 
 def test_correction_impact_shuffles_history_by_series(spark, sf0001):
     assert not any("item_id" in keys for keys in shuffles(feed.feed_correction_impact(spark, sf0001)))
+
+
+def test_loads_are_compared_where_their_series_are(spark, sf0001):
+    # Only rows without an id are shuffled by all their columns.
+    assert sum("item_id" in keys for keys in shuffles(feed.history_load_diff(spark, sf0001))) == 1
