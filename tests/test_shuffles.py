@@ -73,3 +73,9 @@ def test_correction_impact_shuffles_history_by_series(spark, sf0001):
 def test_loads_are_compared_where_their_series_are(spark, sf0001):
     # Only rows without an id are shuffled by all their columns.
     assert sum("item_id" in keys for keys in shuffles(feed.history_load_diff(spark, sf0001))) == 1
+
+
+def test_demand_examples_are_joined_by_series_alone(spark, sf0001):
+    values, _, end = forecast._inputs(spark, sf0001)
+    examples = forecast._examples(values, load_tables(spark, sf0001)[2], end)
+    assert set(map(tuple, shuffles(examples))) == {("id",)}
