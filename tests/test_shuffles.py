@@ -79,3 +79,9 @@ def test_demand_examples_are_joined_by_series_alone(spark, sf0001):
     values, _, end = forecast._inputs(spark, sf0001)
     examples = forecast._examples(values, load_tables(spark, sf0001)[2], end)
     assert set(map(tuple, shuffles(examples))) == {("id",)}
+
+
+def test_clustering_steps_run_in_few_tasks(spark, sf0001, monkeypatch, tmp_path):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 500)
+    clusters = forecast.series_clustering(spark, sf0001, output=str(tmp_path))
+    assert clusters.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
