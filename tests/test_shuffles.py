@@ -77,7 +77,8 @@ def test_loads_are_compared_where_their_series_are(spark, sf0001):
 
 def test_demand_examples_are_joined_by_series_alone(spark, sf0001):
     values, _, end = forecast._inputs(spark, sf0001)
-    examples = forecast._examples(values, load_tables(spark, sf0001)[2], end)
+    weekly = load_tables(spark, sf0001)[2].withColumnRenamed("sell_price", "price")
+    examples = forecast._examples(values, weekly, end)
     assert set(map(tuple, shuffles(examples))) == {("id",)}
 
 
