@@ -79,6 +79,10 @@ def test_history_is_shuffled_once_for_both_sides_of_a_comparison(spark, sf0001):
     assert shuffles(feed.history_load_diff(spark, sf0001)).count(["id"]) == 1
 
 
+def test_units_before_and_after_corrections_share_one_shuffle(spark, sf0001):
+    assert shuffles(feed.feed_correction_impact(spark, sf0001)).count(["id"]) == 1
+
+
 def test_demand_examples_are_joined_by_series_alone(spark, sf0001):
     values, _, end = forecast._inputs(spark, sf0001)
     weekly = load_tables(spark, sf0001)[2].withColumnRenamed("sell_price", "price")
