@@ -5,6 +5,7 @@ import re
 from shelfcast.operators import relational
 from shelfcast.plans import analytics, feed, forecast, prices, quality, retail, series
 from shelfcast.sources.tables import load_tables
+from tests.compare import rows_of
 
 
 def shuffles(df):
@@ -83,6 +84,19 @@ def test_units_before_and_after_corrections_share_one_shuffle(spark, sf0001):
     assert shuffles(feed.feed_correction_impact(spark, sf0001)).count(["id"]) == 1
 
 
+def test_mean_prices_are_taken_where_rows_got_their_price(spark, sf0001):
+    calendar, sales, price_list = load_tables(spark, sf0001)
+    tables = sales.where("id is not null"), calendar, price_list
+    once = retail.store_monthly(*tables, None, clean=True, by_series=True)
+    assert not any("_task" in keys for keys in shuffles(once))
+    assert sorted(rows_of(once), key=str) == sorted(rows_of(retail.store_monthly(*tables, None, clean=True)), key=str)
+
+
+def test_first_history_is_written_once_with_the_feed_applied(spark, sf0001, tmp_path):
+    feed.feed_upsert_sales_history(spark, sf0001, str(tmp_path))
+    assert [r.version for r in spark.read.parquet(f"{tmp_path}/versions").collect()] == [0]
+
+
 def test_demand_examples_are_joined_by_series_alone(spark, sf0001):
     values, _, end = forecast._inputs(spark, sf0001)
     weekly = load_tables(spark, sf0001)[2].withColumnRenamed("sell_price", "price")
