@@ -97,6 +97,16 @@ def test_first_history_is_written_once_with_the_feed_applied(spark, sf0001, tmp_
     assert [r.version for r in spark.read.parquet(f"{tmp_path}/versions").collect()] == [0]
 
 
+def test_backtested_series_are_read_in_tasks_of_bounded_size(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 1000)
+    rows, seen, stored = load_tables(spark, sf0001)[1].count(), [], forecast.stored
+    monkeypatch.setattr(forecast, "stored", lambda df: seen.append(df) or stored(df))
+    forecast.forecast_method_selection(spark, sf0001, output=str(tmp_path))
+    # Whatever is stored on the way comes from values that were dealt out once, by series.
+    assert len(seen) == 1 and "hashpartitioning(id#" in (plan := seen[0]._jdf.queryExecution().executedPlan().toString())
+    assert f", {-(-rows // 1000)}), REPARTITION_BY_NUM" in plan
+
+
 def test_demand_examples_are_joined_by_series_alone(spark, sf0001):
     values, _, end = forecast._inputs(spark, sf0001)
     weekly = load_tables(spark, sf0001)[2].withColumnRenamed("sell_price", "price")
